@@ -35,6 +35,10 @@ KNOWN_FIELDS = RAW_FIELDS + ["location"]
 RECORD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in KNOWN_FIELDS])
 _LINE_SCHEMA = T.ArrayType(RECORD_SCHEMA)
 
+#: Fields the feed sends as JSON strings; numbers or objects are expected
+#: only in the coordinates and the location.
+TEXT_ONLY_FIELDS = [f for f in KNOWN_FIELDS if f not in ("latitude", "longitude", "location")]
+
 LANDING = ["file_path", "landed_at"]
 RECORD_ID = ["file_path", "landed_at", "line_no", "element_no"]
 
@@ -107,13 +111,32 @@ def superseded_flag_for(lines: DataFrame, feed: DataFrame) -> DataFrame:
     ).drop("_latest")
 
 
+def _raw_token(body: Column, name: str, parsed: Column) -> Column:
+    """The value of key ``name`` as written in a one-object line.
+
+    Spark's JSON reader hands back numbers and objects re-rendered
+    (``31.007690`` becomes ``31.00769``). When the value is not a JSON string,
+    its text is cut from the line instead: a number, or a flat object such as
+    a location point. Anything else keeps the reader's rendering.
+    """
+    key = F.lit('"' + name + '":"')
+    number = r'"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
+    flat_object = r'"' + name + r'"\s*:\s*(\{[^{}]*\})'
+    cut = F.coalesce(
+        F.nullif(F.regexp_extract(body, number, 1), F.lit("")),
+        F.nullif(F.regexp_extract(body, flat_object, 1), F.lit("")),
+    )
+    return F.when(parsed.isNull() | body.contains(key), parsed).otherwise(F.coalesce(cut, parsed))
+
+
 def parse_lines(lines: DataFrame, keep=("run_date",)) -> DataFrame:
     """Raw records of landed lines, one row per record.
 
     Columns: the kept line columns, file_path, landed_at, line_no,
     element_no (1-based), the nine text fields and ``malformed``. A blank
     line gives no row; a malformed line gives one all-null row with
-    ``malformed`` true; ``[]`` gives no row.
+    ``malformed`` true; ``[]`` gives no row. String values keep their text
+    with escapes decoded; numbers and objects keep the text of the line.
     """
     keep = [k for k in keep if k not in ("file_path", "landed_at", "line_no")]
     null_record = F.array(F.lit(None).cast(RECORD_SCHEMA))
@@ -123,20 +146,30 @@ def parse_lines(lines: DataFrame, keep=("run_date",)) -> DataFrame:
         .withColumn("malformed", F.col("_recs").isNull())
         .withColumn("_recs", F.coalesce(F.col("_recs"), null_record))
     )
-    return parsed.select(
+    exploded = parsed.select(
         *keep,
         "file_path",
         "landed_at",
         "line_no",
         F.posexplode("_recs").alias("_pos", "_rec"),
         "malformed",
-    ).select(
+        F.when(F.ltrim(F.col("body")).startswith("{"), F.col("body")).alias("_obj"),
+    )
+    body = F.col("_obj")
+
+    def field(n):
+        v = F.col("_rec")[n]
+        if n in TEXT_ONLY_FIELDS:
+            return v.alias(n)
+        return F.when(body.isNull(), v).otherwise(_raw_token(body, n, v)).alias(n)
+
+    return exploded.select(
         *keep,
         "file_path",
         "landed_at",
         "line_no",
         (F.col("_pos") + 1).cast("int").alias("element_no"),
-        *[F.col("_rec")[n].alias(n) for n in KNOWN_FIELDS],
+        *[field(n) for n in KNOWN_FIELDS],
         "malformed",
     )
 
