@@ -176,7 +176,7 @@ def process_chunk(spark: SparkSession, feed: DataFrame, rules, layout: Layout,
 def stored_reports(spark: SparkSession, layout: Layout) -> DataFrame | None:
     if not path_exists(spark, layout.reports):
         return None
-    return spark.read.schema(REPORT_SCHEMA).parquet(layout.reports)
+    return spark.read.schema(REPORT_SCHEMA).parquet(layout.reports).select(*REPORT_SCHEMA.fieldNames())
 
 
 def _stable_run_id(spark: SparkSession, layout: Layout) -> str:
