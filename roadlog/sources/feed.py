@@ -34,6 +34,11 @@ KNOWN_FIELDS = RAW_FIELDS + ["location"]
 
 RECORD_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in KNOWN_FIELDS])
 _LINE_SCHEMA = T.ArrayType(RECORD_SCHEMA)
+# The parse schema carries one more field that no feed key can fill: it marks
+# the stand-in record of a malformed line after the explode, so filters on it
+# stay above the explode instead of re-parsing the line in the scan.
+_MALFORMED = "\u0000malformed"
+_PARSE_SCHEMA = T.ArrayType(T.StructType(RECORD_SCHEMA.fields + [T.StructField(_MALFORMED, T.BooleanType())]))
 
 #: Fields the feed sends as JSON strings; numbers or objects are expected
 #: only in the coordinates and the location.
@@ -46,8 +51,18 @@ _BLANK = r"^(?U)\s*$"
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read the raw layer table of landed lines."""
-    return spark.read.parquet(path)
+    """Read the raw layer table of landed lines.
+
+    Parsing JSON is the costly step, and it runs in the scan's tasks. A raw
+    layer stored in fewer splits than the cluster has cores (a few large
+    row groups) is spread round-robin first so every core parses; a large
+    layer already has far more splits than cores and is read as it is.
+    """
+    df = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def is_blank(body: Column) -> Column:
@@ -139,22 +154,17 @@ def parse_lines(lines: DataFrame, keep=("run_date",)) -> DataFrame:
     with escapes decoded; numbers and objects keep the text of the line.
     """
     keep = [k for k in keep if k not in ("file_path", "landed_at", "line_no")]
-    null_record = F.array(F.lit(None).cast(RECORD_SCHEMA))
-    parsed = (
-        lines.where(~is_blank(F.col("body")))
-        .withColumn("_recs", parse_line(F.col("body")))
-        .withColumn("malformed", F.col("_recs").isNull())
-        .withColumn("_recs", F.coalesce(F.col("_recs"), null_record))
-    )
-    exploded = parsed.select(
+    bad_record = F.array(F.struct(*[F.lit(None).cast("string").alias(n) for n in KNOWN_FIELDS],
+                                  F.lit(True).alias(_MALFORMED)))
+    recs = F.coalesce(F.from_json(F.col("body"), _PARSE_SCHEMA), bad_record)
+    exploded = lines.where(~is_blank(F.col("body"))).select(
         *keep,
         "file_path",
         "landed_at",
         "line_no",
-        F.posexplode("_recs").alias("_pos", "_rec"),
-        "malformed",
+        F.posexplode(recs).alias("_pos", "_rec"),
         F.when(F.ltrim(F.col("body")).startswith("{"), F.col("body")).alias("_obj"),
-    )
+    ).withColumn("malformed", F.coalesce(F.col("_rec")[_MALFORMED], F.lit(False)))
     body = F.col("_obj")
 
     def field(n):
