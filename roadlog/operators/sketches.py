@@ -36,9 +36,21 @@ _SUMMARY = T.StructType([T.StructField("key", T.StringType()), T.StructField("co
 
 
 def _misra_gries(k: int):
+    """A per-partition summariser for ``mapInPandas``. It is self-contained
+    (no module-level helpers), so executors need not import this package."""
+
     def summarise(batches):
         import pandas as pd
 
+        def prune(counts):
+            # Keep the k largest counters minus the (k+1)-th largest count: a
+            # Misra-Gries summary, which under-counts any key by at most n/(k+1).
+            counts = counts.sort_values(ascending=False)
+            if len(counts) <= k:
+                return counts
+            kept = counts.iloc[:k] - counts.iloc[k]
+            return kept[kept > 0]
+
         counts = None
         total = 0
         for b in batches:
@@ -47,10 +59,10 @@ def _misra_gries(k: int):
             vc = s.value_counts()
             counts = vc if counts is None else counts.add(vc, fill_value=0)
             if len(counts) > 4 * k:
-                counts = _prune(counts, k)
+                counts = prune(counts)
         if counts is None:
             counts = pd.Series(dtype="int64")
-        counts = _prune(counts, k)
+        counts = prune(counts)
         out = pd.DataFrame({"key": counts.index.astype(str), "count": counts.values.astype("int64")})
         out["total"] = 0
         yield out
@@ -59,17 +71,6 @@ def _misra_gries(k: int):
     return summarise
 
 
-def _prune(counts, k):
-    """Keep the ``k`` largest counters minus the (k+1)-th largest count: a
-    Misra-Gries summary, which under-counts any key by at most n / (k + 1)."""
-    counts = counts.sort_values(ascending=False)
-    if len(counts) <= k:
-        return counts
-    cut = counts.iloc[k]
-    kept = counts.iloc[:k] - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, k: int = 2000) -> DataFrame:
     """Keys holding at least ``support`` of the non-null rows, with estimated
     counts, in one pass.
