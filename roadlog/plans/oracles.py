@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can
+"""SQL twins (DuckDB dialect) for queries whose result plain SQL can
 state, kept beside the queries as ``sql/<name>.sql`` files. The SQL reads the
 tables as views named after them (``feed_lines``, ``api_pages``,
 ``quality_rules``)."""

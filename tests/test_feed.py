@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from roadlog.sources import feed as rawfeed
-from tests import reference as ref
+from tests import plain as ref
 
 
 def _lines(spark, path):

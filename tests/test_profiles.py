@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from roadlog.plans import queries as Q
-from tests import reference as ref
+from tests import plain as ref
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ import pytest
 
 from roadlog.operators import reports, state
 from roadlog.sources import feed as rawfeed
-from tests import reference as ref
+from tests import plain as ref
 
 
 @pytest.fixture(scope="module")
