@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlog.llm import decontaminate, language, licenses, pieces, quality, simhash
+from roadlog.llm import archives, decontaminate, language, licenses, pages, pieces, quality, simhash, substrings
+from roadlog.session import new_work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +82,27 @@ def piece_tokens(spark: SparkSession, folder: str, model_path: str | None = None
     return pieces.encode(_table(spark, folder, "documents"), model).select(
         F.col("id").alias("doc_id"), F.size("tokens").alias("n_tokens"), "tokens", "restored"
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    table = _table(spark, folder, "pages")
+    found = pages.extract(table.select("page_id", "url", "html"), pages.learn_costs(table))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Web pages as read back from the archive packages they are written to."""
+    work = f"{new_work_dir(spark, 'archives')}/packages"
+    archives.write_packages(_table(spark, folder, "pages"), work)
+    return archives.read_packages(spark, work).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeated passages of 35 words or more take
+    away, and a checksum of those that stay."""
+    found = substrings.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"), window=35)
+    words = F.regexp_replace(F.regexp_replace("text", r"[ \t-\r]+", " "), "^ | $", "")
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
