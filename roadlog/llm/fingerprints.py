@@ -10,8 +10,8 @@ cells are empty and the differing digests are known.
 If more paragraphs differ than the cells can hold, the attempt is repeated with
 eight times as many: the digests are dealt into eight sketches by their hash,
 and only sketches that fail again grow further. A digest that occurs several
-times is peeled at once with its count. Everything is a Spark expression over
-arrays, so rows never leave their partition.
+times is peeled at once with its count. Everything is one Spark expression over
+arrays, so rows never leave their partition and nothing is stored in between.
 """
 
 from __future__ import annotations
@@ -19,15 +19,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlog.session import checkpoint_root
-
-TABLES, SLOTS_BITS = 3, 3
-CELLS = TABLES << SLOTS_BITS
+TABLES, SLOTS, PARTS = 3, 8, 8
 #: Rounds of peeling; a sketch that can be emptied needs far fewer.
 ROUNDS = 10
+#: Times a sketch can grow: enough for any number of paragraphs.
+LEVELS = 16
 #: Paragraphs end at line breaks, and long ones at about every second sentence:
 #: after a letter of the first half of the alphabet and a full stop.
-BREAKS = r"\n+|(?<=[a-m][.!?])\s+"
+BREAKS = r"[\n ](?<=\n|[a-m][.!?] )"
 
 
 def paragraph_digests(text: Column | str) -> Column:
@@ -36,85 +35,82 @@ def paragraph_digests(text: Column | str) -> Column:
     return F.transform(parts, lambda p: F.shiftrightunsigned(F.xxhash64(p), 24))
 
 
-def _hash(digest: str, level: int) -> str:
-    return f"xxhash64({digest}, {level})"
+_NONE = "cast(array() as array<struct<k: bigint, n: bigint>>)"
+_NO_PAIRS = "cast(array() as array<struct<a: array<bigint>, b: array<bigint>>>)"
+#: One bit for each cell.
+_CELLS = f"array({', '.join(str(1 << i) for i in range(TABLES * SLOTS))})"
+
+
+def _let(name: str, value: str, then: str) -> str:
+    """SQL that computes a value once and uses it under a name."""
+    return f"transform(array({value}), {name} -> {then})[0]"
+
+
+def _cells_of(hashed: str) -> str:
+    """The bits of the cells that a hash falls into, one in each table."""
+    return " | ".join(f"shiftleft({1 << SLOTS * t}, cast(shiftrightunsigned({hashed}, {3 * t}) & {SLOTS - 1} as int))" for t in range(TABLES))
 
 
-def _in_cell(hashed: str, cell: str) -> str:
-    """Whether a hash falls into a cell: its table reads three of the bits."""
-    mask = (1 << SLOTS_BITS) - 1
-    return f"(shiftrightunsigned({hashed}, {SLOTS_BITS} * cast({cell} div {mask + 1} as int)) & {mask}) = {cell} % {mask + 1}"
+def _item(digest: str, count: str, level: str) -> str:
+    return _let("h", f"xxhash64({digest}, {level})", f"named_struct('k', {digest}, 'n', {count}, 'at', {_cells_of('h')}, 'c', shiftrightunsigned(h, 24))")
 
 
-def sketch(digests: str, level: int = 0) -> str:
+def sketch(digests: str, level: str = "0") -> str:
     """SQL for the cells of an array of digests."""
-    return f"""transform(array(transform({digests}, k -> named_struct('k', k, 'h', {_hash('k', level)}))), items ->
-        transform(sequence(0, {CELLS - 1}), i -> aggregate(
-            filter(items, x -> {_in_cell('x.h', 'i')}), named_struct('n', 0L, 's', 0L, 'c', 0L),
-            (a, x) -> named_struct('n', a.n + 1L, 's', a.s + x.k, 'c', a.c + shiftrightunsigned(x.h, 24)))))[0]"""
+    return _let("items", f"transform({digests}, k -> {_item('k', '1L', level)})", f"""transform({_CELLS}, b -> aggregate(
+        filter(items, x -> (x.at & b) != 0), named_struct('b', b, 'n', 0L, 's', 0L, 'c', 0L),
+        (a, x) -> named_struct('b', a.b, 'n', a.n + 1L, 's', a.s + x.k, 'c', a.c + x.c)))""")
 
 
 def _subtract(a: str, b: str) -> str:
-    return f"zip_with({a}, {b}, (x, y) -> named_struct('n', x.n - y.n, 's', x.s - y.s, 'c', x.c - y.c))"
+    return f"zip_with({a}, {b}, (x, y) -> named_struct('b', x.b, 'n', x.n - y.n, 's', x.s - y.s, 'c', x.c - y.c))"
 
 
-def _peel(cells: str, level: int) -> str:
+def _peel(cells: str, level: str) -> str:
     """SQL for what remains of the cells and the digests found, each with its
     count: above 0 if the first text has more of it, below if the second."""
-    digest = "c.s div c.n"
-    alone = f"c.n != 0 and c.s % c.n = 0 and c.c % c.n = 0 and shiftrightunsigned({_hash(digest, level)}, 24) = c.c div c.n"
-    found = f"""array_distinct(transform(filter(state.cells, c -> {alone}), c -> named_struct('k', {digest}, 'n', c.n, 'h', {_hash(digest, level)})))"""
-    removed = f"""transform(state.cells, (c, i) -> aggregate(filter(found, p -> {_in_cell('p.h', 'i')}), c, (a, p) ->
-        named_struct('n', a.n - p.n, 's', a.s - p.n * p.k, 'c', a.c - p.n * shiftrightunsigned(p.h, 24))))"""
-    none = "cast(array() as array<struct<k: bigint, n: bigint>>)"
-    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {cells}, 'found', {none}, 'over', false), (state, round) ->
-        if(state.over, state, transform(array({found}), found -> named_struct(
-            'cells', {removed}, 'found', concat(state.found, transform(found, p -> named_struct('k', p.k, 'n', p.n))), 'over', size(found) = 0))[0]))"""
-
-
-def fingerprint(digests: str) -> Column:
-    """The sketch of an array of digests as text; equal for equal texts."""
-    return F.expr(f"array_join(transform({sketch(digests)}, c -> concat_ws('.', c.n, lower(hex(c.s)), lower(hex(c.c)))), ' ')")
-
-
-def differences(texts: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
-    """``texts`` with one column for each entry of ``pairs``, which names two
-    columns of paragraph digests: the digests in which they differ, with their
-    counts (above 0: more of them in the first).
-
-    Every attempt is a pass over the rows that is written to the checkpoint
-    folder; the last one leaves no sketch that failed.
-    """
-    checkpoint_root(texts.sparkSession)
-    failed = {name: f"_{name}_failed" for name in pairs}
-    rows = texts.select("*", *[F.expr(f"array(named_struct('a', {a}, 'b', {b}))").alias(failed[name]) for name, (a, b) in pairs.items()])
-    rows = rows.select("*", *[F.expr("cast(array() as array<struct<k: bigint, n: bigint>>)").alias(name) for name in pairs])
-    level = 0
-    while True:
-        tried = {name: F.expr(f"""transform({failed[name]}, p -> named_struct('a', p.a, 'b', p.b,
-            'end', {_peel(_subtract(sketch('p.a', level), sketch('p.b', level)), level)}))""") for name in pairs}
-        rows = rows.withColumns({failed[name]: c for name, c in tried.items()}).checkpoint()
-        empty = "forall(p.end.cells, c -> c.n = 0 and c.s = 0 and c.c = 0)"
-        part = lambda side: f"filter(p.{side}, k -> (shiftrightunsigned({_hash('k', level)}, {TABLES * SLOTS_BITS}) & 7) = i)"
-        rows = rows.withColumns({
-            name: F.expr(f"concat({name}, flatten(transform(filter({f}, p -> {empty}), p -> p.end.found)))") for name, f in failed.items()
-        } | {
-            f: F.expr(f"""flatten(transform(filter({f}, p -> not {empty}), p -> transform(sequence(0, 7), i ->
-                named_struct('a', {part('a')}, 'b', {part('b')}))))""") for f in failed.values()
-        })
-        left = rows.where(" or ".join(f"size({f}) > 0" for f in failed.values()))
-        if left.isEmpty():
-            return rows.drop(*failed.values())
-        level += 1
-
-
-def likeness(a: str, b: str, difference: str) -> Column:
-    """Share of paragraphs that two arrays of digests have in common, from
-    their sizes and their difference: 1 for equal texts, two empty ones too."""
-    apart = f"aggregate({difference}, 0L, (n, d) -> n + abs(d.n))"
-    return F.expr(f"if(size({a}) + size({b}) = 0, 1D, (size({a}) + size({b}) - {apart}) / (size({a}) + size({b}) + {apart}))").cast("double")
-
-
-def compare(texts: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame:
-    """``texts`` with the likeness of each pair of digest columns, 0 to 1."""
-    return differences(texts, pairs).withColumns({name: likeness(a, b, name) for name, (a, b) in pairs.items()})
+    alone = f"c.n != 0 and c.s % c.n = 0 and c.c % c.n = 0 and shiftrightunsigned(xxhash64(c.s div c.n, {level}), 24) = c.c div c.n"
+    peeled = f"array_distinct(transform(filter(state.cells, c -> {alone}), c -> {_item('c.s div c.n', 'c.n', level)}))"
+    rest = """transform(state.cells, c -> aggregate(filter(peeled, p -> (p.at & c.b) != 0), c,
+        (a, p) -> named_struct('b', a.b, 'n', a.n - p.n, 's', a.s - p.n * p.k, 'c', a.c - p.n * p.c)))"""
+    then = f"""if(size(peeled) = 0, named_struct('cells', state.cells, 'found', state.found, 'over', true), named_struct(
+        'cells', {rest}, 'found', concat(state.found, transform(peeled, p -> named_struct('k', p.k, 'n', p.n))), 'over', false))"""
+    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {cells}, 'found', {_NONE}, 'over', false), (state, round) ->
+        if(state.over, state, {_let('peeled', peeled, then)}))"""
+
+
+def _attempt(cells: str, a: str, b: str, level: str) -> str:
+    """SQL for one attempt: the digests found, or the two arrays dealt into
+    parts for the next one."""
+    part = lambda side: f"transform(filter({side}_parts, x -> x.part = i), x -> x.k)"
+    dealt = lambda side: f"transform({side}, k -> named_struct('k', k, 'part', shiftrightunsigned(xxhash64(k, {level}), {3 * TABLES}) & {PARTS - 1}))"
+    parts = f"transform(sequence(0, {PARTS - 1}), i -> named_struct('a', {part('a')}, 'b', {part('b')}))"
+    return _let("end", _peel(cells, level), f"""if(forall(end.cells, c -> c.n = 0 and c.s = 0 and c.c = 0),
+        named_struct('found', end.found, 'parts', {_NO_PAIRS}),
+        named_struct('found', {_NONE}, 'parts', {_let('a_parts', dealt(a), _let('b_parts', dealt(b), parts))}))""")
+
+
+def with_sketches(texts: DataFrame, *digest_cols: str) -> DataFrame:
+    """``texts`` with the sketch of each digest column, as ``<column>_sketch``."""
+    return texts.withColumns({f"{c}_sketch": F.expr(sketch(c)) for c in digest_cols})
+
+
+def fingerprint(sketch_col: str) -> Column:
+    """A sketch as text; equal for equal texts."""
+    return F.expr(f"array_join(transform({sketch_col}, c -> concat_ws('.', c.n, lower(hex(c.s)), lower(hex(c.c)))), ' ')")
+
+
+def difference(a: str, b: str) -> str:
+    """SQL for the digests in which two columns of digests differ, with their
+    counts (above 0: more of them in the first). Starts from their sketches."""
+    again = _attempt(_subtract(sketch("p.a", "level"), sketch("p.b", "level")), "p.a", "p.b", "level")
+    grown = _let("tried", f"transform(state.parts, p -> {again})", "named_struct('found', concat(state.found, flatten(tried.found)), 'parts', flatten(tried.parts))")
+    return f"""aggregate(sequence(1, {LEVELS}), {_attempt(_subtract(f'{a}_sketch', f'{b}_sketch'), a, b, '0')},
+        (state, level) -> if(size(state.parts) = 0, state, {grown}), state -> state.found)"""
+
+
+def likeness(a: str, b: str) -> Column:
+    """Share of paragraphs that two columns of digests have in common: 1 for
+    equal texts, two empty ones too."""
+    both, apart = f"(size({a}) + size({b}))", f"aggregate({difference(a, b)}, 0L, (n, d) -> n + abs(d.n))"
+    return F.expr(_let("apart", apart, f"if({both} = 0, 1D, cast(({both} - apart) / ({both} + apart) as double))"))
