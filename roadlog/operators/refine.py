@@ -34,6 +34,12 @@ REFINED_COLUMNS = [
 #: Status given to records that carry none (this spelling is part of the data).
 UNDEFINED_STATUS = "Undefine"
 
+#: Types of the refined columns, for reading layers that may hold no rows.
+REFINED_SCHEMA = (
+    "traffic_report_id string, published_date timestamp, issue_reported string, latitude float, longitude float, address string, "
+    "traffic_report_status string, traffic_report_status_date_time timestamp, year int, month string"
+)
+
 
 def refined_columns(prefix: str = "") -> dict:
     """The refined columns as expressions over the raw text fields."""

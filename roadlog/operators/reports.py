@@ -45,15 +45,12 @@ def daily_counts_rolling(state: DataFrame) -> DataFrame:
     rows = _with_issue(state).where(F.col("published_date").isNotNull()).withColumn(
         "day", F.to_date("published_date")
     )
-    counts = rows.groupBy("issue", "day").agg(F.count(F.lit(1)).alias("incident_count"))
-    span = rows.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    issues = counts.select("issue").distinct()
-    grid = issues.select(
-        "issue",
-        F.explode(F.sequence(span.select("lo").scalar(), span.select("hi").scalar())).alias("day"),
-    )
-    dense = grid.join(counts, ["issue", "day"], "left").withColumn(
-        "incident_count", F.coalesce("incident_count", F.lit(0)).cast("bigint")
+    span = rows.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    none = rows.select("issue").distinct().select(
+        "issue", F.explode(F.sequence(F.lit(span.lo).cast("date"), F.lit(span.hi).cast("date"))).alias("day"), F.lit(0).alias("n")
+    )
+    dense = rows.select("issue", "day", F.lit(1).alias("n")).unionByName(none).groupBy("issue", "day").agg(
+        F.sum("n").alias("incident_count")
     )
     w = Window.partitionBy("issue").orderBy("day").rowsBetween(-6, 0)
     return dense.select("day", "issue", "incident_count", F.avg("incident_count").over(w).alias("avg_7d"))

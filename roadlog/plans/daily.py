@@ -120,12 +120,12 @@ def _outcomes(stats_rows, results_rows):
 
 
 def process_chunk(spark: SparkSession, feed: DataFrame, rules, layout: Layout,
-                  dates: list, run_id: str, publish_last: bool = True) -> list[dict]:
+                  dates: list, run_id: str) -> list[dict]:
     """Run the daily job for ``dates`` together; returns one report per date.
 
-    Stage order per date is that of the daily job; the warehouse receives the
-    rows of the chunk's last published date, which is the table a date-by-date
-    run leaves behind (each publish replaces the whole table).
+    Stage order per date is that of the daily job. Every published date is
+    written to the warehouse and counted there; the last one is the table that
+    a date-by-date run leaves behind.
     """
     date_lit = [F.lit(d).cast("date") for d in dates]
     chunk = feed.where(F.col("run_date").isin(*date_lit))
@@ -161,13 +161,13 @@ def process_chunk(spark: SparkSession, feed: DataFrame, rules, layout: Layout,
         ).collect()
 
     reports = _outcomes(stats, results_rows)
-    published = [r for r in reports if r["outcome"] == PUBLISHED]
-    if publish_last and published:
-        last = max(published, key=lambda r: r["run_date"])
-        rows = read_layer(spark, layout.root, layout.refined).where(
-            F.col("run_date") == F.lit(last["run_date"]).cast("date")
-        ).drop("run_date")
-        last["published_rows"] = warehouse.publish(rows, layout.warehouse, expected_rows=last["published_rows"])
+    published = {r["run_date"]: r for r in reports if r["outcome"] == PUBLISHED}
+    if published:
+        rows = read_layer(spark, layout.root, layout.refined).where(F.col("run_date").isin(*map(F.lit, published)))
+        stored = warehouse.publish_in_turn(rows, layout.warehouse)
+        for d, report in published.items():
+            if stored.get(d) != report["published_rows"]:
+                raise warehouse.PublishCountMismatch(f"{d}: stored {stored.get(d)} rows, input had {report['published_rows']}")
     report_df = spark.createDataFrame([tuple(r[f.name] for f in REPORT_SCHEMA) for r in reports], REPORT_SCHEMA)
     write_partitions(report_df, layout.reports, ["run_date"], cluster=False)
     return reports

@@ -113,7 +113,7 @@ def quarantine_bad_lines(spark, sf_dir, root=None):
     from roadlog.sources.layers import write_snapshot, read_layer
 
     write_snapshot(bad, root, "quarantine")
-    return read_layer(spark, root, "quarantine").select(
+    return read_layer(spark, root, "quarantine", bad.schema).select(
         "file_path", "landed_at", "line_no", "run_date", "reason", "superseded", "body"
     )
 
@@ -260,17 +260,10 @@ def check_not_null(spark, sf_dir, run_date=None, root=None):
 
 
 def publish_warehouse(spark, sf_dir, run_date=None, root=None):
-    """Publish D's refined rows; returns the table in report-id order. When
-    the rows hold a null nothing is written, and the (unchanged) table is
-    returned, empty if it was never published."""
+    """Publish D's refined rows and return the table in report-id order. Rows
+    with a null are refused: the job fails and the table stays as it was."""
     refined, _, root = _refined_for(spark, sf_dir, run_date, root, "publish")
-    try:
-        return jobs.publish_run_date(spark, refined, root)
-    except warehouse.PublishRefused:
-        table = warehouse.read_table(spark, daily.Layout(root).warehouse)
-        if table is None:
-            return spark.createDataFrame([], warehouse.WAREHOUSE_SCHEMA)
-        return table.orderBy(warehouse.SORT_KEY)
+    return jobs.publish_run_date(spark, refined, root)
 
 
 def published_since(spark, sf_dir, run_date=None, root=None):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,7 +61,4 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     table, stream checkpoints) write under it when the caller gives no root.
     """
     base = checkpoint_root(spark)
-    path = os.path.join(base, "roadlog-work", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/roadlog-work/{name}-{uuid.uuid4().hex[:12]}"

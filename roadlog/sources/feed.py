@@ -51,33 +51,38 @@ _BLANK = r"^(?U)\s*$"
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Read the raw layer table of landed lines.
-
-    Parsing JSON is the costly step, and it runs in the scan's tasks. A raw
-    layer stored in fewer splits than the cluster has cores (a few large
-    row groups) is spread round-robin first so every core parses; a large
-    layer already has far more splits than cores and is read as it is.
-    """
-    df = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """Read the raw layer table of landed lines."""
+    return spark.read.parquet(path)
 
 
 def is_blank(body: Column) -> Column:
     return body.rlike(_BLANK)
 
 
+def _parse(body: Column, schema: T.ArrayType) -> Column:
+    """The records of a line, or null if it is anything but one JSON object or
+    array of objects.
+
+    The line is read as the value of a field, so that text after it breaks the
+    syntax instead of being skipped. Bare numbers of the coordinate fields are
+    quoted first: the reader would print ``31.007690`` as ``31.00769``.
+    """
+    quoted = F.regexp_replace(body, r'"(latitude|longitude)"\s*:\s*(-?[0-9][0-9.eE+\-]*)', '"$1":"$2"')
+    inner = F.when(F.ltrim(body).startswith("{"), F.concat(F.lit("["), quoted, F.lit("]"))).otherwise(quoted)
+    line = F.concat(F.lit('{"line":'), inner, F.lit("}"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(line, T.StructType([T.StructField("line", schema)]), strict)["line"]
+
+
 def parse_line(body: Column) -> Column:
     """The line's records as ``array<struct<...9 text fields>>``.
 
     An object gives a one-element array, an array of objects gives its
-    elements, and anything else (cut off, HTML, a bare value) gives null.
-    String values come back with escapes decoded; numbers and objects come
-    back as JSON text.
+    elements, and anything else (cut off, HTML, a bare value, text after the
+    record) gives null. String values come back with escapes decoded; numbers
+    and objects come back as JSON text.
     """
-    return F.from_json(body, _LINE_SCHEMA)
+    return _parse(body, _LINE_SCHEMA)
 
 
 def landings(feed: DataFrame) -> DataFrame:
@@ -156,7 +161,7 @@ def parse_lines(lines: DataFrame, keep=("run_date",)) -> DataFrame:
     keep = [k for k in keep if k not in ("file_path", "landed_at", "line_no")]
     bad_record = F.array(F.struct(*[F.lit(None).cast("string").alias(n) for n in KNOWN_FIELDS],
                                   F.lit(True).alias(_MALFORMED)))
-    recs = F.coalesce(F.from_json(F.col("body"), _PARSE_SCHEMA), bad_record)
+    recs = F.coalesce(_parse(F.col("body"), _PARSE_SCHEMA), bad_record)
     exploded = lines.where(~is_blank(F.col("body"))).select(
         *keep,
         "file_path",

@@ -46,18 +46,25 @@ def write_snapshot(df: DataFrame, root: str, layer: str) -> None:
     write_partitions(df, layer_path(root, layer), ["run_date"])
 
 
-def read_layer(spark: SparkSession, root: str, layer: str, schema=None) -> DataFrame:
-    """Read a whole dated layer; ``run_date`` comes from the folder names."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(layer_path(root, layer))
+def write_run_date(df: DataFrame, root: str, layer: str, run_date) -> None:
+    """Replace one run date's snapshot with the rows of ``df``, none included."""
+    df.drop("run_date").write.mode("overwrite").parquet(f"{layer_path(root, layer)}/run_date={run_date}")
 
 
-def read_snapshot(spark: SparkSession, root: str, layer: str, run_date) -> DataFrame:
-    """One run date's snapshot, without the ``run_date`` column."""
-    df = read_layer(spark, root, layer)
-    return df.where(F.col("run_date") == F.lit(run_date).cast("date")).drop("run_date")
+def read_layer(spark: SparkSession, root: str, layer: str, schema=None) -> DataFrame:
+    """Read a whole dated layer; ``run_date`` comes from the folder names. With
+    a schema (``run_date`` included) a layer that was never written is empty."""
+    path = layer_path(root, layer)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def read_snapshot(spark: SparkSession, root: str, layer: str, run_date, schema) -> DataFrame:
+    """One run date's snapshot, without the ``run_date`` column; empty if it
+    was never written."""
+    path = f"{layer_path(root, layer)}/run_date={run_date}"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _fs(spark: SparkSession, path: str):

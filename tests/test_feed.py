@@ -76,3 +76,14 @@ def test_snapshot_for_one_date(spark, small_dir):
     d = feed.agg(F.max("run_date")).first()[0]
     rows = rawfeed.snapshot_lines(feed, d).collect()
     assert rows and all(r.run_date == d for r in rows)
+
+
+def test_only_whole_json_lines_are_records(spark):
+    """Lines made up for the test: each kind that must be refused, and numbers
+    that must keep their digits."""
+    good = ['{"latitude":31.007690}', '[{"latitude":31.007690},{"longitude":-97.10}]', ' {"latitude":"31.007690"} ']
+    bad = ['{"latitude":"1"} x', '{"latitude":"1"}{"latitude":"2"}', "{'latitude':'1'}", '{"latitude":NaN}', '{"latitude":"1"', "<html>", "7"]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(good + bad)], "i int, body string")
+    got = {r.i: r.recs for r in df.select("i", rawfeed.parse_line(df.body).alias("recs")).collect()}
+    assert [[x.latitude or x.longitude for x in got[i]] for i in range(3)] == [["31.007690"], ["31.007690", "-97.10"], ["31.007690"]]
+    assert [i for i in range(3, len(good + bad)) if got[i] is not None] == []

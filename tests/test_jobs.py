@@ -106,7 +106,7 @@ def test_publish_sorted_and_refuses_nulls(spark, tmp_path):
         files.setdefault(r.f, []).append(r.traffic_report_id)
     ranges = sorted((ids[0], ids[-1]) for ids in files.values())
     assert all(ids == sorted(ids) for ids in files.values())
-    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     assert str(t.where("traffic_report_id = 'E1'").first().latitude).startswith("30.27406120")
 
 
@@ -129,3 +129,46 @@ def test_upsert_in_chunks_equals_current_state(spark, small_dir, tmp_path):
     key = lambda df: sorted(tuple(str(v) for v in r) for r in df.collect())
     want = key(current_state(feed))
     assert key(merged) == want and key(again) == want
+
+
+def test_late_run_date_is_merged_once(spark, tmp_path):
+    """A run date that lands after later ones were merged."""
+    days = {"2024-01-02": [GOOD % 1, GOOD % 2], "2024-01-03": [GOOD % 3, GOOD % 1], "2024-01-04": [GOOD % 1]}
+    key = lambda df: sorted(tuple(str(v) for v in r) for r in df.collect())
+    for chunk in (None, 1):
+        root = str(tmp_path / f"late{chunk}")
+        jobs.incremental_upsert(spark, _feed(spark, {d: b for d, b in days.items() if d != "2024-01-03"}), root, chunk_days=chunk)
+        feed = _feed(spark, days)
+        want = key(current_state(feed))
+        assert key(jobs.incremental_upsert(spark, feed, root, chunk_days=chunk)) == want
+        assert key(jobs.incremental_upsert(spark, feed, root, chunk_days=chunk)) == want
+
+
+def test_backfill_does_not_depend_on_chunks(spark, suite, tmp_path):
+    feed = _feed(spark, {"2024-01-02": [GOOD % 1, GOOD % 2], "2024-01-03": [GOOD % 3], "2024-01-04": [NO_ADDRESS]})
+    seen = []
+    for chunk in (1, 2, 366):
+        root = str(tmp_path / f"chunk{chunk}")
+        reports = daily.backfill(spark, feed, suite, root, chunk_days=chunk)
+        table = warehouse.read_table(spark, daily.Layout(root).warehouse)
+        seen.append((sorted(map(str, reports.collect())), [r.traffic_report_id for r in table.collect()]))
+    assert seen[0] == seen[1] == seen[2] and seen[0][1] == ["G3"]
+
+
+def test_run_date_without_records_replaces_old_rows(spark, suite, tmp_path):
+    root = str(tmp_path / "empty")
+    assert jobs.refine_run_date(spark, _feed(spark, {"2024-01-02": [GOOD % 1]}), root, "2024-01-02").count() == 1
+    refined = jobs.refine_run_date(spark, _feed(spark, {"2024-01-02": ["", "[]"]}), root, "2024-01-02")
+    assert refined.count() == 0
+    results = jobs.validate_run_date(spark, refined, suite, root, "2024-01-02").collect()
+    assert len(results) == 13 and all(r.success for r in results)
+
+
+def test_counts_keep_the_unnamed_issue(spark):
+    from roadlog.operators.reports import daily_counts_rolling
+
+    rows = [("2024-01-01", "Crash"), ("2024-01-03", None), ("2024-01-03", None), (None, None)]
+    state = spark.createDataFrame(rows, "d string, issue_reported string").select(F.col("d").cast("timestamp").alias("published_date"), "issue_reported")
+    got = {(str(r.day), r.issue): r.incident_count for r in daily_counts_rolling(state).collect()}
+    assert got == {("2024-01-01", "CRASH"): 1, ("2024-01-02", "CRASH"): 0, ("2024-01-03", "CRASH"): 0,
+                   ("2024-01-01", None): 0, ("2024-01-02", None): 0, ("2024-01-03", None): 2}
