@@ -22,6 +22,7 @@ from functools import lru_cache
 from math import inf
 
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ KEPT_WORDS = 1 << 19
 #: Weight of an unknown character beyond that of the least likely piece.
 UNKNOWN_WEIGHT = 10.0
 NO_PIECE = -1
+#: Texts whose tokens are held in memory together.
+ROWS_AT_ONCE = 500
 
 _TYPES = model_format.ModelProto.SentencePiece
 
@@ -167,13 +170,18 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     has the separator character U+2581 itself. Null and empty texts have no
     tokens; repeated rows and null ids are kept."""
 
-    @F.pandas_udf("tokens array<int>, restored boolean")
-    def of(texts: pd.Series) -> pd.DataFrame:
+    def of(batches):
         t = _compiled(model)
-        tokens = [t.encode(x) for x in texts]
-        return pd.DataFrame({"tokens": tokens, "restored": [t.decode(i) == (x or "") for i, x in zip(tokens, texts)]})
-
-    return docs.select(F.col(id_col).alias("id"), of(F.col(text_col)).alias("t")).select("id", "t.*")
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                ids, texts = batch.slice(at, ROWS_AT_ONCE).columns
+                texts = texts.to_pylist()
+                tokens = [t.encode(x) for x in texts]
+                restored = [t.decode(i) == (x or "") for i, x in zip(tokens, texts)]
+                yield pa.record_batch([ids, pa.array(tokens, pa.list_(pa.int32())), pa.array(restored)], names=["id", "tokens", "restored"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(id_col, text_col).mapInArrow(of, f"id {kind}, tokens array<int>, restored boolean")
 
 
 def decode(rows: DataFrame, model: bytes, tokens_col: str = "tokens", text_col: str = "text") -> DataFrame:
