@@ -234,3 +234,23 @@ def reused_report_ids(refined_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
     )
     return out.where((F.col("published_dates") > 1) | (F.col("addresses") > 1))
+
+
+def incidents_by_road(state: DataFrame) -> DataFrame:
+    """Incidents of each road, whether named alone, with a house number or in
+    a crossing such as ``A ST / B ST``: incidents naming the road, those of them
+    that name another road too, and the number of such other roads."""
+    parts = F.transform(
+        F.split(canonical_address(F.col("address")), " / "), lambda p: F.trim(F.regexp_replace(F.trim(p), "^[0-9]+ ", ""))
+    )
+    rows = state.select(F.array_distinct(F.filter(parts, lambda p: p != "")).alias("roads"))
+    named = rows.select("roads", F.explode("roads").alias("road"))
+    counts = named.groupBy("road").agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_if(F.size("roads") > 1).alias("at_crossings")
+    )
+    crossed = named.select("road", F.explode(F.array_except("roads", F.array("road"))).alias("other")).groupBy("road").agg(
+        F.count_distinct("other").alias("n")
+    )
+    return counts.join(crossed, "road", "left").select(
+        "road", "incidents", "at_crossings", F.coalesce("n", F.lit(0)).cast("bigint").alias("crossing_roads")
+    )

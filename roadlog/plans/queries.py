@@ -455,3 +455,11 @@ def hotspot_clusters(spark, sf_dir, k=12):
     lat, lon = F.col("latitude").cast("double"), F.col("longitude").cast("double")
     pts = cur.where(reports.outlier_reason(lat, lon).isNull()).select(lat.alias("lat"), lon.alias("lon"))
     return grouping.hotspot_clusters(pts.checkpoint(), k=k)
+
+
+def incidents_by_road(spark, sf_dir):
+    return reports.incidents_by_road(state.current_state(feed_table(spark, sf_dir)))
+
+
+def landing_delay_by_segment(spark, sf_dir):
+    return profiles.landing_delays(feed_table(spark, sf_dir))

@@ -106,3 +106,22 @@ def test_issue_labels_and_addresses(spark, odd_dir, odd_lines):
             addr[k][2].add(i)
     got = {r.canonical: (r.variants, r.records, r.incidents) for r in Q.normalize_addresses(spark, odd_dir).collect()}
     assert got == {k: (len(v[0]), v[1], len(v[2])) for k, v in addr.items()}
+
+
+def test_roads_add_up_over_crossings(spark):
+    from roadlog.operators.reports import incidents_by_road
+
+    rows = ["5th st / Main St", "MAIN ST / 5TH  ST", "12 main st", "Main St / main st", " / ", None, "A / 7 Main St / B"]
+    df = spark.createDataFrame([(a,) for a in rows], "address string")
+    got = {r.road: tuple(r)[1:] for r in incidents_by_road(df).collect()}
+    assert got == {"5TH ST": (2, 2, 1), "MAIN ST": (5, 3, 3), "A": (1, 1, 2), "B": (1, 1, 2), "/": (1, 0, 0)}
+
+
+def test_landing_delays(spark):
+    from roadlog.operators.profiles import landing_delays
+
+    rows = [("2024-01-02", "raw/20240102/incidents_007.json", t) for t in ("2024-01-02 06:30:00", "2024-01-02 06:30:00", "2024-01-04 00:00:00")]
+    rows += [("2024-01-02", "raw/20240102/other_007.json", "2024-01-02 01:00:00"), ("2024-01-02", "incidents_1.json", "2024-01-01 23:00:00")]
+    df = spark.createDataFrame(rows, "d string, file_path string, t string").selectExpr("date(d) run_date", "file_path", "timestamp(t) landed_at")
+    got = sorted((r.segment, r.landing_no, r.delay_hours) for r in landing_delays(df).collect())
+    assert got == [(1, 1, -1.0), (7, 1, 6.5), (7, 2, 48.0)]
