@@ -30,7 +30,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
 #: Words whose paths are kept; the store is emptied when it is full.
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 1 << 18
 #: Weight of an unknown character beyond that of the least likely piece.
 UNKNOWN_WEIGHT = 10.0
 NO_PIECE = -1
@@ -67,7 +67,7 @@ class PieceTransducer(dict):
         apart = all(whole.fullmatch(p.replace(SPACE, " ")) for p in self.ids)
         self.words = whole.findall if apart else regex.compile(".+", regex.S).findall
         self.parts: dict[int, tuple[int, int]] = {}
-        self.stands = lru_cache(1 << 18)(self._stands)
+        self.stands = lru_cache(1 << 16)(self._stands)
         if self.merges:
             self._find_parts()
         #: States of the transducer: each prefix of a piece, with the piece that ends there.

@@ -78,9 +78,14 @@ def window_anchors(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndar
     return least, phrases[_sliding(around, size, np.maximum) == phrases]
 
 
+def _values(column: pa.Array) -> Iterator:
+    """A column's values, of which only one is held at a time."""
+    return (x.as_py() for x in column)
+
+
 def _anchors(batches, window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [window_anchors(word_hashes(t.split()), window)[1] for t in batch.column(0).to_pylist() if t]
+        found = [window_anchors(word_hashes(t.split()), window)[1] for t in _values(batch.column(0)) if t]
         if found:
             yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64))], names=["anchor"])
 
@@ -89,7 +94,7 @@ def _bucketed(batches, window: int, bitmap: np.ndarray, buckets: int) -> Iterato
     """Windows with a repeated anchor, as one row of entries for each bucket."""
     for batch in batches:
         found = []
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for doc, text in zip(*map(_values, batch.columns)):
             hashes = word_hashes(text.split() if text else [])
             least, _ = window_anchors(hashes, window)
             slot = least >> np.uint64(64 - BITMAP_BITS)
@@ -163,10 +168,13 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -
     bits = counts.groupBy(F.shiftright(slot, 6).alias("at")).agg(
         F.bit_or(F.when(F.col("n") > 1, F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - BITMAP_BITS}) & 63 as int))")).otherwise(F.lit(0))).alias("bits"),
         F.sum("n").alias("n"),
-    ).toPandas()
+    )
+    # Words of the bitmap without a repeated anchor only count: one row for all.
+    words = bits.groupBy(F.when(F.col("bits") != 0, F.col("at")).alias("at")).agg(F.max("bits").alias("bits"), F.sum("n").alias("n")).toArrow()
+    filled = words.filter(words["at"].is_valid())
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
-    bitmap[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    buckets = 64 + int(bits["n"].sum()) // BUCKET_ANCHORS
+    bitmap[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    buckets = 64 + sum(words["n"].to_pylist()) // BUCKET_ANCHORS
     return (
         docs.select(_row_key(id_col, text_col), F.col(text_col).cast("binary"))
         .mapInArrow(lambda b: _bucketed(b, window, bitmap, buckets), "bucket bigint, entries binary")
