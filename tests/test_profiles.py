@@ -125,3 +125,58 @@ def test_landing_delays(spark):
     df = spark.createDataFrame(rows, "d string, file_path string, t string").selectExpr("date(d) run_date", "file_path", "timestamp(t) landed_at")
     got = sorted((r.segment, r.landing_no, r.delay_hours) for r in landing_delays(df).collect())
     assert got == [(1, 1, -1.0), (7, 1, 6.5), (7, 2, 48.0)]
+
+
+def test_duplicate_records(spark, odd_dir, odd_lines):
+    held = defaultdict(list)
+    for r in ref.records(ref.snapshot(odd_lines)):
+        if r["rec"].get("traffic_report_id") is not None:
+            held[(r["run_date"], ref.text(r["rec"]["traffic_report_id"]))].append(tuple(ref.text(r["rec"].get(f)) for f in ref.FIELDS))
+    want = {k: (len(v), len(set(v)), len(set(v)) > 1) for k, v in held.items() if len(v) > 1}
+    got = {(r.run_date, r.traffic_report_id): tuple(r)[2:] for r in Q.duplicate_records_in_snapshot(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_capped_pull(spark, odd_dir, odd_lines):
+    recs = ref.records(ref.snapshot(odd_lines))
+    day, n = Counter(r["run_date"] for r in recs).most_common(1)[0]
+    ids = [(r["file_path"], r["line_no"], r["element_no"], ref.text(r["rec"].get("traffic_report_id"))) for r in recs if r["run_date"] == day]
+    ids.sort(key=lambda r: (r[3] is None, (r[3] or "").encode(), *r[:3]))
+    for cap in (n - 1, n):
+        got = [tuple(r) for r in Q.capped_pull(spark, odd_dir, day, cap).collect()]
+        assert sorted(got, key=str) == sorted(((*r, cap < n) for r in ids[:cap]), key=str)
+
+
+def test_replaced_landings(spark, odd_dir, odd_lines):
+    landings = defaultdict(list)
+    for line in odd_lines:
+        landings[(line["file_path"], line["landed_at"])].append(line)
+    latest = {}
+    for path, at in landings:
+        latest[path] = max(latest.get(path, at), at)
+
+    def ids(lines):
+        return {ref.text(r["rec"].get("traffic_report_id")) for r in ref.records(lines)} - {None}
+
+    want = {}
+    for (path, at), before in landings.items():
+        if at < latest[path]:
+            after = landings[(path, latest[path])]
+            bad = sum(ref.parse_body(x["body"]) == "malformed" for x in before)
+            want[(path, at)] = (len(before), len(after), bad, len(ref.records(before)), len(ref.records(after)),
+                                len(ids(before) - ids(after)), len(ids(after) - ids(before)))
+    got = {(r.file_path, r.landed_at): tuple(r)[3:] for r in Q.rerun_landing_diff(spark, odd_dir).collect()}
+    assert got == want
+
+
+def test_null_profile(spark, odd_dir, odd_lines):
+    snap = ref.snapshot(odd_lines)
+    bad = {x["run_date"] for x in snap if ref.parse_body(x["body"]) == "malformed"}
+    want = defaultdict(Counter)
+    for r in ref.records(snap):
+        if r["run_date"] not in bad:
+            for name, v in ref.refine_record(r["rec"]).items():
+                default = v == 0 if name in ("latitude", "longitude") else name == "traffic_report_status" and v == "Undefine"
+                want[(r["run_date"], name)].update(rows=1, nulls=v is None, defaults=default, empties=v == "")
+    got = {(r.run_date, r.column_name): tuple(r)[2:] for r in Q.null_profile_by_run(spark, odd_dir).collect()}
+    assert got == {k: (c["rows"], c["nulls"], c["defaults"], c["empties"]) for k, c in want.items()}

@@ -4,6 +4,7 @@
 import math
 import os
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -176,3 +177,117 @@ def test_year_over_year(spark, odd):
         else:
             prior = rows.get((y - 1, m))
             assert r.prior_year_count == (prior.incident_count if prior else 0)
+
+
+@pytest.fixture(scope="module")
+def current(spark, odd):
+    """The current state as a stored table, and its plain-Python version."""
+    feed, recs = odd
+    rows = [dict(r["ref"], last=r["run_date"], issue=ref.canonical_issue(r["ref"]["issue_reported"])) for r in py_current_state(recs)[0].values()]
+    return state.current_state(feed).checkpoint(), rows
+
+
+def test_daily_and_weekly_counts(current):
+    table, rows = current
+    days = Counter((r["published_date"].date(), r["issue"]) for r in rows if r["published_date"])
+    lo, hi = min(d for d, _ in days), max(d for d, _ in days)
+    span = [lo + timedelta(days=i) for i in range((hi - lo).days + 1)]
+    want = {}
+    for issue in {i for _, i in days}:
+        counts = [days[(d, issue)] for d in span]
+        for i, d in enumerate(span):
+            last = counts[max(0, i - 6) : i + 1]
+            want[(d, issue)] = (counts[i], round(sum(last) / len(last), 9))
+    got = {(r.day, r.issue): (r.incident_count, round(r.avg_7d, 9)) for r in reports.daily_counts_rolling(table).collect()}
+    assert got == want
+    monday = lambda d: d - timedelta(days=d.weekday())
+    weeks = Counter()
+    for (d, issue), n in days.items():
+        weeks[(issue, monday(d))] += n
+    # Weeks span the incidents that have an issue.
+    starts = [w for i, w in weeks if i is not None]
+    want, n_weeks = {}, (max(starts) - min(starts)).days // 7 + 1
+    for issue in {i for i, _ in weeks if i is not None}:
+        before = None
+        for w in (min(starts) + timedelta(weeks=i) for i in range(n_weeks)):
+            n = weeks[(issue, w)]
+            want[(issue, w)] = (n, before, None if before is None else n - before)
+            before = n
+    got = {(r.issue, r.week_start): (r.incident_count, r.prev_week_count, r.change) for r in reports.weekly_trend_by_issue(table).collect()}
+    assert got == want
+
+
+def test_issue_ranks(current):
+    table, rows = current
+    counts = Counter((r["year"], r["month"], r["issue"]) for r in rows if r["year"] and r["issue"])
+    want = {k: (n, 1 + len({m for j, m in counts.items() if j[:2] == k[:2] and m > n})) for k, n in counts.items()}
+    got = {(r.year, r.month, r.issue): (r.incident_count, r.issue_rank) for r in reports.issue_rank_by_month(table).collect()}
+    assert got == want
+
+
+def test_outliers_and_density(current):
+    table, rows = current
+    reasons, cells = {}, defaultdict(list)
+    for r in rows:
+        lat, lon = r["latitude"], r["longitude"]
+        if lat == 0 or lon == 0:
+            reasons[r["traffic_report_id"]] = "zero"
+        elif math.isnan(lat) or math.isnan(lon):
+            reasons[r["traffic_report_id"]] = "nan"
+        elif not (30.5 <= lat <= 31.7 and -97.9 <= lon <= -96.7):
+            reasons[r["traffic_report_id"]] = "outside"
+        else:
+            cells[(math.floor(lat * 100), math.floor(lon * 100))].append(ref.canonical_address(r["address"]))
+    assert {r.traffic_report_id: r.reason for r in reports.coordinate_outliers(table).collect()} == reasons
+    got = {(r.cell_row, r.cell_col): (r.incident_count, r.distinct_addresses) for r in reports.density_grid_cells(table).collect()}
+    assert got == {k: (len(v), len(set(v) - {None})) for k, v in cells.items()}
+
+
+def test_clearance_by_issue(current):
+    table, rows = current
+    minutes = defaultdict(list)
+    for r in rows:
+        start, end = r["published_date"], r["traffic_report_status_date_time"]
+        if r["traffic_report_status"] == "Archived" and start and end:
+            minutes[r["issue"]].append((end - start).total_seconds() / 60)
+    got = {r.issue: tuple(r)[1:] for r in reports.clearance_by_issue(reports.clearance_times(table)).collect()}
+    assert set(got) == set(minutes)
+    for issue, m in minutes.items():
+        assert got[issue] == pytest.approx((len(m), sum(m) / len(m), min(m), max(m)))
+
+
+def test_stale_incidents(current, odd):
+    table, rows = current
+    last = max(r.run_date for r in odd[0].select("run_date").distinct().collect())
+    as_of = datetime(last.year, last.month, last.day, tzinfo=timezone.utc)
+    want = {r["traffic_report_id"]: (r["last"], (as_of - r["published_date"]).days) for r in rows
+            if r["traffic_report_status"] == "Active" and r["published_date"] and r["published_date"] < as_of - timedelta(days=7)}
+    got = {r.traffic_report_id: (r.last_run_date, r.age_days) for r in reports.stale_active_incidents(table, last).collect()}
+    assert got == want
+
+
+def test_reports_over_all_snapshots(spark, odd):
+    feed, recs = odd
+    rows = state.refined_snapshot_rows(feed).checkpoint()
+    by_id, months = defaultdict(list), defaultdict(list)
+    for r in recs:
+        if r["ref"]["traffic_report_id"] is not None:
+            by_id[r["ref"]["traffic_report_id"]].append(r)
+        if r["ref"]["year"]:
+            months[(r["ref"]["year"], r["ref"]["month"])].append(r["ref"]["traffic_report_id"])
+    late, reused = {}, {}
+    for i, seen in by_id.items():
+        published = {r["ref"]["published_date"] for r in seen} - {None}
+        addresses = {r["ref"]["address"] for r in seen} - {None}
+        first = min(r["run_date"] for r in seen)
+        if published and (first - min(published).date()).days >= 2:
+            late[i] = (first, (first - min(published).date()).days)
+        if len(published) > 1 or len(addresses) > 1:
+            reused[i] = (len(published), len(addresses), len(seen))
+    assert {r.traffic_report_id: (r.first_run_date, r.lag_days) for r in reports.late_arrivals(rows).collect()} == late
+    assert {r.traffic_report_id: tuple(r)[1:] for r in reports.reused_report_ids(rows).collect()} == reused
+    want = {}
+    for k, ids in months.items():
+        none, distinct = ids.count(None), len(set(ids) - {None})
+        want[k] = (len(ids), none, distinct, len(ids) - none - distinct)
+    assert {(r.year, r.month): tuple(r)[2:] for r in reports.snapshot_overcount_by_month(rows).collect()} == want
