@@ -2,14 +2,13 @@
 
 * distinct counts: HyperLogLog++ (``approx_count_distinct``),
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``),
-* heavy hitters: per-partition Misra-Gries summaries merged by key.
+* heavy hitters: frequent-items sketches (``approx_top_k``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(df: DataFrame, keys, col: str, rsd: float = 0.01) -> DataFrame:
@@ -31,59 +30,19 @@ def approx_quantiles(df: DataFrame, key: str, col: str, qs=(0.5, 0.9, 0.99), acc
     return g.select(key, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-_SUMMARY = T.StructType([T.StructField("key", T.StringType()), T.StructField("count", T.LongType()),
-                         T.StructField("total", T.LongType())])
-
-
-def _misra_gries(k: int):
-    """A per-partition summariser for ``mapInPandas``. It is self-contained
-    (no module-level helpers), so executors need not import this package."""
-
-    def summarise(batches):
-        import pandas as pd
-
-        def prune(counts):
-            # Keep the k largest counters minus the (k+1)-th largest count: a
-            # Misra-Gries summary, which under-counts any key by at most n/(k+1).
-            counts = counts.sort_values(ascending=False)
-            if len(counts) <= k:
-                return counts
-            kept = counts.iloc[:k] - counts.iloc[k]
-            return kept[kept > 0]
-
-        counts = None
-        total = 0
-        for b in batches:
-            s = b["key"].dropna()
-            total += len(s)
-            vc = s.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = prune(counts)
-        if counts is None:
-            counts = pd.Series(dtype="int64")
-        counts = prune(counts)
-        out = pd.DataFrame({"key": counts.index.astype(str), "count": counts.values.astype("int64")})
-        out["total"] = 0
-        yield out
-        yield pd.DataFrame({"key": [None], "count": [0], "total": [total]})
-
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, k: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Keys holding at least ``support`` of the non-null rows, with estimated
     counts, in one pass.
 
-    Each partition sends at most ``k`` counters to the shuffle, whatever the
-    number of distinct keys. The merged estimate under-counts by at most
-    n / (k + 1); keys are reported from ``support - 1/(k+1)`` of n, so every
-    key at ``support`` appears and none more than n / (k + 1) below it does.
+    Each task keeps a frequent-items sketch of about ``tracked`` keys, whatever
+    the number of distinct ones. An estimate is off by at most
+    ``3.5 / tracked`` of the rows; keys are reported from that much below
+    ``support``, so none at ``support`` is missed.
     """
-    summaries = df.select(F.col(col).cast("string").alias("key")).mapInPandas(_misra_gries(k), _SUMMARY)
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("est"), F.sum("total").alias("_t"))
-    n = merged.agg(F.sum("_t")).scalar()
-    slack = 1.0 / (k + 1)
-    return merged.where(F.col("key").isNotNull() & (F.col("est") >= (support - slack) * n)).select(
-        F.col("key").alias(col), F.col("est").alias("est_count"), (F.col("est") / n).alias("est_share")
+    slack = 3.5 / tracked
+    most = min(tracked, int(1 / max(support - 2 * slack, 1 / tracked)) + 1)
+    key = F.col(col).cast("string")
+    found = df.where(key.isNotNull()).agg(F.call_function("approx_top_k", key, F.lit(most), F.lit(tracked)).alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select("n", F.inline("top")).where(F.col("count") >= (support - slack) * F.col("n")).select(
+        F.col("item").alias(col), F.col("count").alias("est_count"), (F.col("count") / F.col("n")).alias("est_share")
     )

@@ -19,16 +19,13 @@ def test_heavy_hitters_bounds(spark):
     keys += [f"tail{random.randint(0, 30000)}" for _ in range(5675)]
     keys += [None] * 50
     df = spark.createDataFrame([(k,) for k in keys], "address string").repartition(7)
-    got = {r.address: r.est_count for r in sketches.heavy_hitters(df, "address", 0.01, k=500).collect()}
     exact = Counter(k for k in keys if k is not None)
     n = sum(exact.values())
-    for k, c in exact.items():
-        if c >= 0.01 * n:
-            assert k in got
-        if c < (0.01 - 1 / 501) * n - n / 501:
-            assert k not in got
-    for k, est in got.items():
-        assert abs(est - exact[k]) <= n / 501
+    for tracked in (1000, 10_000):
+        got = {r.address: r.est_count for r in sketches.heavy_hitters(df, "address", 0.01, tracked).collect()}
+        error = 3.5 / tracked * n
+        assert {k for k, c in exact.items() if c >= 0.01 * n} <= set(got)
+        assert all(abs(est - exact[k]) <= error and exact[k] >= 0.01 * n - 2 * error for k, est in got.items())
 
 
 def test_approx_distinct_and_quantiles(spark):
