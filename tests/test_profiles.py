@@ -1,5 +1,6 @@
 """Raw-layer profiles against plain-Python versions on the odd table."""
 
+import json
 import os
 from collections import Counter, defaultdict
 
@@ -180,3 +181,32 @@ def test_null_profile(spark, odd_dir, odd_lines):
                 want[(r["run_date"], name)].update(rows=1, nulls=v is None, defaults=default, empties=v == "")
     got = {(r.run_date, r.column_name): tuple(r)[2:] for r in Q.null_profile_by_run(spark, odd_dir).collect()}
     assert got == {k: (c["rows"], c["nulls"], c["defaults"], c["empties"]) for k, c in want.items()}
+
+
+def test_fields_of_the_raw_records(spark, odd_dir, odd_lines):
+    kinds = {dict: "object", list: "array", bool: "boolean", int: "number", float: "number", str: "string"}
+
+    def fields(lines):
+        for line in lines:
+            if ref.parse_body(line["body"]) not in ("blank", "malformed"):
+                records = json.loads(line["body"])
+                for r in records if isinstance(records, list) else [records]:
+                    yield line["run_date"], {k: kinds.get(type(v)) for k, v in r.items()}
+
+    seen = defaultdict(list)
+    for _, record in fields(odd_lines):
+        for name, kind in record.items():
+            seen[name].append(kind)
+    want = {k: (sorted(set(v) - {None}), len(v), v.count(None)) for k, v in seen.items()}
+    assert {r.field_name: tuple(r)[1:4] for r in Q.infer_raw_schema(spark, odd_dir).collect()} == want
+
+    days = defaultdict(list)
+    for day, record in fields(ref.snapshot(odd_lines)):
+        days[day].append(record)
+    want = {}
+    for day, records in days.items():
+        for name in {k for r in records for k in r} | set(ref.KNOWN):
+            holding = sum(r.get(name) is not None for r in records)
+            if name not in ref.KNOWN or not holding:
+                want[(day, name)] = ("missing" if name in ref.KNOWN else "added", len(records), holding)
+    assert {(r.run_date, r.field_name): tuple(r)[2:] for r in Q.schema_drift_by_run_date(spark, odd_dir).collect()} == want
