@@ -8,6 +8,7 @@ columns of the documents; the last returns their tokens.
 from __future__ import annotations
 
 import os
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,22 @@ from roadlog.session import new_work_dir
 
 #: Documents whose quality scores below this are rejected.
 MIN_QUALITY = 0.3
+#: Texts that a Python task receives together; bounds its memory.
+BATCH_ROWS = 1_000
 
 
+def in_small_batches(stage):
+    """Let the Python tasks of a stage hold few texts at a time."""
+
+    @wraps(stage)
+    def of(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return of
+
+
+@in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose score, learned from all labels, is high enough. Rows
     without a doc_id cannot be told apart by their score and stay."""
@@ -28,11 +43,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
+@in_small_batches
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group."""
     return simhash.keep_first(docs, shingle_words=3, max_bits=3).select(*docs.columns)
 
 
+@in_small_batches
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 35 words or more that occur elsewhere;
     n_chars follows the text."""
@@ -40,11 +57,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+@in_small_batches
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
     return decontaminate.clean_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
+@in_small_batches
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, by the model in the TOKENIZER_DIR folder."""
     model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

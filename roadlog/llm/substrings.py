@@ -8,9 +8,10 @@ Two scans keep the exchange small. The first reduces each document to anchors:
 in every window, the 8-word phrase with the least hash. Equal windows have
 equal anchors, so a window whose anchor occurs once in the corpus is unique.
 The second scan hashes the remaining windows and deals them into buckets by
-hash, where equal ones meet. Windows that meet within one batch of documents
-are settled there and sent on once, so a passage that millions of documents
-share costs a bucket one entry a batch.
+hash, where equal ones meet. Windows that meet before the exchange, within
+some hundred documents, are settled there: they travel as stretches, and one of
+each kind is sent on, so a passage that millions of documents share costs its
+bucket few entries.
 
 The repeated anchors travel to the second scan as a bitmap of fixed size. It
 can let unique windows through, which the buckets then settle, but never stops
@@ -34,11 +35,16 @@ PHRASE_WORDS = 8
 BITMAP_BITS = 27
 #: Anchors for each bucket of the second exchange, about 10 MB of windows.
 BUCKET_ANCHORS = 50_000
+#: Windows held in memory together before they are sent on, 20 MB.
+HELD_WINDOWS = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _WORD = re.compile(rb"[^ \t-\r]+")
-_ENTRY = np.dtype([("hash", "u8"), ("doc", "i8"), ("start", "i4"), ("settled", "?")])
+_WINDOW = np.dtype([("hash", "u8"), ("doc", "i8"), ("start", "i4")])
+_STRETCH = np.dtype([("doc", "i8"), ("first", "i4"), ("last", "i4")])
+#: Start of a window that only tells its bucket that the window occurs.
+NO_START = -1
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -90,68 +96,95 @@ def _anchors(batches, window: int) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64))], names=["anchor"])
 
 
+def _stretches(windows: np.ndarray) -> np.ndarray:
+    """Windows, in the order of their starts within each document, as stretches
+    of consecutive starts."""
+    step = np.diff(windows["start"])
+    first = np.flatnonzero(np.append(True, (np.diff(windows["doc"]) != 0) | (step > 1) | (step < 0))[: len(windows)])
+    out = np.empty(len(first), _STRETCH)
+    out["doc"], out["first"] = windows["doc"][first], windows["start"][first]
+    out["last"] = windows["start"][np.append(first[1:], len(windows))[: len(first)] - 1]
+    return out
+
+
+def _equal_neighbours(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each of some sorted hashes equals the one before, and after, it."""
+    same = hashes[1:] == hashes[:-1]
+    return np.append(False, same)[: len(hashes)], np.append(same, False)[: len(hashes)]
+
+
+def _dealt(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row for each bucket with its windows, and one with the stretches of
+    those that meet here."""
+    anywhere = int(windows["doc"][0]) % buckets
+    order = np.argsort(windows["hash"], kind="stable")
+    before, after = _equal_neighbours(windows["hash"][order])
+    settled = np.empty(len(windows), bool)
+    settled[order] = before | after
+    witnesses = windows[order[before & ~after]]
+    witnesses["start"] = NO_START
+    stretches = _stretches(windows[settled])
+    windows = np.concatenate([windows[~settled], witnesses])
+    home = windows["hash"] % np.uint64(buckets)
+    order = np.argsort(home, kind="stable")
+    windows, home = windows[order], home[order]
+    cuts = np.flatnonzero(np.diff(home)) + 1
+    parts = [p.tobytes() for p in np.split(windows, cuts)]
+    return pa.record_batch(
+        [
+            pa.array([*home[np.append(0, cuts)].tolist(), anywhere], pa.int64()),
+            pa.array([*parts, b""], pa.binary()),
+            pa.array([*[b""] * len(parts), stretches.tobytes()], pa.binary()),
+        ],
+        names=["bucket", "windows", "stretches"],
+    )
+
+
 def _bucketed(batches, window: int, bitmap: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Windows with a repeated anchor, as one row of entries for each bucket."""
+    """Windows with a repeated anchor, dealt into buckets."""
+    held, n = [], 0
     for batch in batches:
-        found = []
         for doc, text in zip(*map(_values, batch.columns)):
             hashes = word_hashes(text.split() if text else [])
             least, _ = window_anchors(hashes, window)
             slot = least >> np.uint64(64 - BITMAP_BITS)
             starts = np.flatnonzero(bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
-            if len(starts):
-                entries = np.zeros(len(starts), _ENTRY)
-                entries["hash"], entries["doc"], entries["start"] = run_hashes(hashes, window)[starts], doc, starts
-                found.append(entries)
-        if not found:
-            continue
-        entries = np.concatenate(found)
-        entries = entries[np.argsort(entries["hash"], kind="stable")]
-        same = entries["hash"][1:] == entries["hash"][:-1]
-        again, last = np.append(False, same), np.append(~same, True)
-        entries["settled"] = again | np.append(same, False)
-        # Settled windows travel in the bucket of their document's hash, and one
-        # of each kind also as a witness without a document in that of its own.
-        witness = entries[entries["settled"] & last]
-        witness["start"] = -1
-        home = entries["hash"] % np.uint64(buckets)
-        home[entries["settled"]] = entries["doc"][entries["settled"]].view(np.uint64) % np.uint64(buckets)
-        entries, home = np.concatenate([entries, witness]), np.concatenate([home, witness["hash"] % np.uint64(buckets)])
-        order = np.argsort(home, kind="stable")
-        entries, home = entries[order], home[order]
-        cuts = np.flatnonzero(np.diff(home)) + 1
-        parts = np.split(entries, cuts)
-        yield pa.record_batch(
-            [pa.array(home[np.append(0, cuts)].astype(np.int64)), pa.array([p.tobytes() for p in parts], pa.binary())], names=["bucket", "entries"]
-        )
-
-
-def _met(entries: np.ndarray) -> pa.RecordBatch:
-    """Starts of the repeated windows in a bucket, joined into stretches."""
-    settled = entries[entries["settled"] & (entries["start"] >= 0)]
-    rest = entries[~(entries["settled"] & (entries["start"] >= 0))]
-    rest = rest[np.argsort(rest["hash"], kind="stable")]
-    same = rest["hash"][1:] == rest["hash"][:-1]
-    repeated = rest[(np.append(False, same) | np.append(same, False)) & (rest["start"] >= 0)] if len(rest) else rest
-    out = np.concatenate([settled, repeated])
-    out = out[np.lexsort((out["start"], out["doc"]))]
-    new = np.append(True, (np.diff(out["doc"]) != 0) | (np.diff(out["start"]) > 1))[: len(out)]
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(out)) - 1 if len(first) else first
-    return pa.record_batch([pa.array(out["doc"][first]), pa.array(out["start"][first]), pa.array(out["start"][last])], names=["doc", "first", "last"])
+            if not len(starts):
+                continue
+            found = np.empty(len(starts), _WINDOW)
+            found["hash"], found["doc"], found["start"] = run_hashes(hashes, window)[starts], doc, starts
+            held.append(found)
+            n += len(found)
+            if n >= HELD_WINDOWS:
+                yield _dealt(np.concatenate(held), buckets)
+                held, n = [], 0
+    if held:
+        yield _dealt(np.concatenate(held), buckets)
+
+
+def _met(windows: np.ndarray) -> np.ndarray:
+    """Stretches of the repeated windows in a bucket."""
+    windows = windows[np.argsort(windows["hash"], kind="stable")]
+    before, after = _equal_neighbours(windows["hash"])
+    repeated = windows[(before | after) & (windows["start"] != NO_START)]
+    return _stretches(repeated[np.lexsort((repeated["start"], repeated["doc"]))])
 
 
 def _buckets(batches) -> Iterator[pa.RecordBatch]:
+    """Stretches of all repeated windows, from rows sorted by bucket."""
+    table = lambda x: pa.record_batch([pa.array(x[c]) for c in _STRETCH.names], names=[*_STRETCH.names])
     now, held = None, []
     for batch in batches:
-        for bucket, entries in zip(*(c.to_pylist() for c in batch.columns)):
+        for bucket, windows, stretches in zip(*map(_values, batch.columns)):
+            if stretches:
+                yield table(np.frombuffer(stretches, _STRETCH))
             if bucket != now and held:
-                yield _met(np.frombuffer(b"".join(held), _ENTRY))
+                yield table(_met(np.frombuffer(b"".join(held), _WINDOW)))
                 held = []
             now = bucket
-            held.append(entries)
+            held.append(windows)
     if held:
-        yield _met(np.frombuffer(b"".join(held), _ENTRY))
+        yield table(_met(np.frombuffer(b"".join(held), _WINDOW)))
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -177,7 +210,7 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -
     buckets = 64 + sum(words["n"].to_pylist()) // BUCKET_ANCHORS
     return (
         docs.select(_row_key(id_col, text_col), F.col(text_col).cast("binary"))
-        .mapInArrow(lambda b: _bucketed(b, window, bitmap, buckets), "bucket bigint, entries binary")
+        .mapInArrow(lambda b: _bucketed(b, window, bitmap, buckets), "bucket bigint, windows binary, stretches binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_buckets, "doc bigint, first int, last int")
