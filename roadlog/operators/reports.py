@@ -117,14 +117,15 @@ def status_mix_by_month(state: DataFrame) -> DataFrame:
     return out.withColumn("archived_share", F.col("archived") / F.col("total"))
 
 
+def in_area(lat, lon, area=SERVICE_AREA):
+    return lat.between(area["lat_min"], area["lat_max"]) & lon.between(area["lon_min"], area["lon_max"])
+
+
 def outlier_reason(lat, lon, area=SERVICE_AREA):
-    inside = (
-        lat.between(area["lat_min"], area["lat_max"]) & lon.between(area["lon_min"], area["lon_max"])
-    )
     return (
         F.when((lat == 0) | (lon == 0), "zero")
         .when(F.isnan(lat) | F.isnan(lon), "nan")
-        .when(~inside, "outside")
+        .when(~in_area(lat, lon, area), "outside")
     )
 
 
@@ -183,6 +184,36 @@ def clearance_times(state: DataFrame) -> DataFrame:
     )
 
 
+def peak_open_by_day(clearance: DataFrame) -> DataFrame:
+    """Per day with published incidents: how many, the most that were open at
+    one instant, and the earliest such instant.
+
+    An incident is open from its publication until just before its archiving;
+    those archived no later than published are left out. Changes are summed per
+    instant and per hour first, so the windows run over the calendar's hours
+    and over the instants of one hour, however many incidents there are.
+    """
+    change = lambda at, opened, closed: F.struct(at.alias("at"), F.lit(opened).alias("opened"), F.lit(closed).alias("closed"))
+    published = F.col("published_date")
+    changes = clearance.where("clearance_minutes > 0").select(F.inline(F.array(
+        change(published, 1, 0), change(F.col("archived_at"), 0, 1), change(F.date_trunc("day", published), 0, 0)
+    )))
+    instants = changes.groupBy("at").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed")).withColumn(
+        "hour", F.date_trunc("hour", "at")
+    )
+    more = F.sum(F.col("opened") - F.col("closed"))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = instants.groupBy("hour").agg(more.alias("more")).select(
+        "hour", F.coalesce(F.sum("more").over(earlier), F.lit(0)).alias("before")
+    )
+    counted = instants.join(hours, "hour").withColumn("open", F.col("before") + more.over(Window.partitionBy("hour").orderBy("at")))
+    peak = F.max(F.struct("open", (-F.unix_micros("at")).alias("earliest")))
+    days = counted.groupBy(F.to_date("at").alias("day")).agg(F.sum("opened").alias("incidents"), peak.alias("peak"))
+    return days.where("incidents > 0").select(
+        "day", "incidents", F.col("peak.open").alias("peak_open"), F.timestamp_micros(-F.col("peak.earliest")).alias("peak_at")
+    )
+
+
 def clearance_by_issue(clearance: DataFrame) -> DataFrame:
     return clearance.withColumn("issue", canonical_issue(F.col("issue_reported"))).groupBy("issue").agg(
         F.count(F.lit(1)).alias("incidents"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadlog.functions import canonical_address, canonical_issue, calendar_year, month_label, month_number
 from roadlog.functions import parse_coordinate, parse_report_time, title_case, coordinate_is_readable
-from roadlog.operators import grouping, profiles, quality, reports, sketches, state, warehouse
+from roadlog.operators import grouping, positions, profiles, quality, reports, sketches, state, warehouse
 from roadlog.operators.refine import REFINED_COLUMNS, refine
 from roadlog.plans import daily, jobs
 from roadlog.session import new_work_dir, prepare
@@ -463,3 +463,13 @@ def incidents_by_road(spark, sf_dir):
 
 def landing_delay_by_segment(spark, sf_dir):
     return profiles.landing_delays(feed_table(spark, sf_dir))
+
+
+def peak_open_incidents_by_day(spark, sf_dir):
+    """The most incidents open at once on each day, for planning crews."""
+    return reports.peak_open_by_day(clearance_times(spark, sf_dir))
+
+
+def repair_coordinates(spark, sf_dir):
+    """A map position for every incident, from the best source it has."""
+    return positions.repaired_positions(feed_table(spark, sf_dir))

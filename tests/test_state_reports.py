@@ -1,4 +1,4 @@
-"""Incident state and reports against plain-Python versions on the odd table
+"""Incident state, positions and reports against plain-Python versions on the odd table
 (nulls, repeated rows, repeated keys)."""
 
 import math
@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from roadlog.operators import reports, state
+from roadlog.operators import positions, reports, state
 from roadlog.sources import feed as rawfeed
 from tests import plain as ref
 
@@ -291,3 +291,57 @@ def test_reports_over_all_snapshots(spark, odd):
         none, distinct = ids.count(None), len(set(ids) - {None})
         want[k] = (len(ids), none, distinct, len(ids) - none - distinct)
     assert {(r.year, r.month): tuple(r)[2:] for r in reports.snapshot_overcount_by_month(rows).collect()} == want
+
+
+def test_peak_of_open_incidents(spark):
+    """Overlaps across midnight, handovers at one instant, and equal peaks."""
+    at = lambda d, h, m=0: datetime(2024, 5, d, h, m, tzinfo=timezone.utc)
+    spans = [
+        (at(1, 8), at(1, 9)), (at(1, 9), at(1, 10)), (at(1, 12), at(1, 13)), (at(1, 22), at(2, 3)), (at(1, 23), at(4, 1)),
+        (at(2, 5), at(2, 5)), (at(2, 6), at(2, 4)), (at(2, 7), at(2, 8)), (at(4, 0), at(4, 2)), (at(4, 1), at(4, 2)), (at(4, 1), at(4, 2)),
+    ]
+    rows = [(a, b, (b - a).total_seconds() / 60) for a, b in spans]
+    table = spark.createDataFrame(rows, "published_date timestamp, archived_at timestamp, clearance_minutes double")
+    spans = [(a, b) for a, b in spans if b > a]
+    want = {}
+    for day in {a.date() for a, _ in spans}:
+        midnight = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+        today = [a for a, _ in spans if a.date() == day]
+        n, when = max((sum(a <= t < b for a, b in spans), -t.timestamp()) for t in [midnight, *today])
+        want[day] = (len(today), n, -when)
+    got = {r.day: (r.incidents, r.peak_open, r.at) for r in reports.peak_open_by_day(table).selectExpr("*", "unix_micros(peak_at) / 1e6 as at").collect()}
+    assert got == want
+    assert reports.peak_open_by_day(table.limit(0)).count() == 0
+
+
+def _inside(lat, lon):
+    return 30.5 <= lat <= 31.7 and -97.9 <= lon <= -96.7
+
+
+def _point(location):
+    """Latitude and longitude of a record's location point inside the area."""
+    lon, lat = map(float, location["coordinates"]) if location else (math.nan, math.nan)
+    return [lat, lon] if _inside(lat, lon) else None
+
+
+def test_repaired_positions(spark, odd):
+    feed, recs = odd
+    best, _ = py_current_state(recs)
+    own, places = {}, defaultdict(list)
+    for i, r in best.items():
+        lat, lon = r["ref"]["latitude"], r["ref"]["longitude"]
+        if _inside(lat, lon):
+            own[i] = [lat, lon]
+            places[ref.canonical_address(r["ref"]["address"])].append(own[i])
+    places.pop(None, None)
+    want = {}
+    for i, r in best.items():
+        near = places.get(ref.canonical_address(r["ref"]["address"]))
+        mean = near and [sum(x) / len(near) for x in zip(*near)]
+        point = _point(r["rec"].get("location"))
+        want[i] = next(((s, p) for s, p in [("reported", own.get(i)), ("point", point), ("address", mean)] if p), ("none", None))
+    got = {r.traffic_report_id: r for r in positions.repaired_positions(feed).collect()}
+    assert {i: r.source for i, r in got.items()} == {i: s for i, (s, _) in want.items()}
+    for i, (_, p) in want.items():
+        assert [got[i].latitude, got[i].longitude] == (pytest.approx(p, abs=1e-5) if p else [None, None])
+    assert len({s for s, _ in want.values()}) > 2
