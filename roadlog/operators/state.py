@@ -64,29 +64,25 @@ def _same(a, b):
 def status_history(feed: DataFrame) -> DataFrame:
     """Every distinct consecutive state of each incident with its validity.
 
-    Runs of equal consecutive states are found with ``lag`` over each id's
-    rows ordered like the current state; ids hold few rows (one per
-    appearance), so the window partitions stay small.
+    Rows that repeat the state before them are dropped within each run date
+    first, and then across run dates. An id with very many rows is thereby
+    sorted in as many parts as it has run dates.
     """
     from pyspark.sql.window import Window
 
-    rows = refined_snapshot_rows(feed).where(F.col("traffic_report_id").isNotNull())
+    changed = refined_snapshot_rows(feed).where(F.col("traffic_report_id").isNotNull()).withColumn("_state", F.struct(*STATE_FIELDS))
+    for keys in (["traffic_report_id", "run_date"], ["traffic_report_id"]):
+        before = F.lag("_state").over(Window.partitionBy(*keys).orderBy(*ORDER))
+        changed = changed.withColumn("_repeats", _same(F.col("_state"), before)).where(~F.col("_repeats"))
     w = Window.partitionBy("traffic_report_id").orderBy(*ORDER)
-    state = F.struct(*STATE_FIELDS)
-    prev = F.lag(state).over(w)
-    marked = rows.withColumn("_state", state).withColumn(
-        "_new", F.when(prev.isNull(), 1).when(_same(F.col("_state"), prev), 0).otherwise(1)
-    )
-    marked = marked.where(F.col("_new") == 1)
-    w2 = Window.partitionBy("traffic_report_id").orderBy(*ORDER)
-    versions = marked.select(
+    versions = changed.select(
         "traffic_report_id",
-        F.row_number().over(w2).cast("int").alias("version_no"),
+        F.row_number().over(w).cast("int").alias("version_no"),
         *[F.col(c) for c in STATE_FIELDS],
         F.col("run_date").alias("valid_from"),
-        F.lead("run_date").over(w2).alias("valid_to"),
+        F.lead("run_date").over(w).alias("valid_to"),
     )
-    return versions.withColumn("is_current", F.col("valid_to").isNull() & F.lit(True)).select(
+    return versions.withColumn("is_current", F.col("valid_to").isNull()).select(
         "traffic_report_id", "version_no", *STATE_FIELDS, "valid_from", "valid_to", "is_current"
     )
 
