@@ -24,15 +24,41 @@ TABLES, SLOTS, PARTS = 3, 8, 8
 ROUNDS = 10
 #: Times a sketch can grow: enough for any number of paragraphs.
 LEVELS = 16
-#: Paragraphs end at line breaks, and long ones at about every second sentence:
-#: after a letter of the first half of the alphabet and a full stop.
-BREAKS = r"[\n ](?<=\n|[a-m][.!?] )"
+#: Paragraphs end at line breaks and after sentences.
+BREAKS = r"[\n ](?<=\n|[.!?\u0964\u06d4\u061f] )"
+#: Characters from which a paragraph is split further.
+LONG = 250
+#: A long paragraph is split after words whose hash is a multiple of ``EVERY``,
+#: so that an edit moves only the places near it, and after ``MOST`` words
+#: without such a place.
+EVERY, MOST = 12, 36
+#: A word with the space after it. In scripts written without spaces every
+#: character counts as a word, and longer words than 32 characters as several.
+_UNSPACED = r"\u0e00-\u109f\u1780-\u17ff\u2e80-\ua4cf\uf900-\ufaff\uff00-\uffef\x{20000}-\x{3ffff}"
+WORD = rf"(?:[^\s{_UNSPACED}]{{1,32}}|[{_UNSPACED}])\s*|\s+"
 
 
 def paragraph_digests(text: Column | str) -> Column:
     """A 40-bit digest of each paragraph, without blank ones; none for null."""
     parts = F.filter(F.split(F.coalesce(text, F.lit("")), BREAKS), lambda p: F.trim(p) != "")
-    return F.transform(parts, lambda p: F.shiftrightunsigned(F.xxhash64(p), 24))
+    digest = lambda p: F.shiftrightunsigned(F.xxhash64(p), 24)
+    return F.flatten(F.transform(parts, lambda p: F.when(F.length(p) < LONG, F.array(digest(p))).otherwise(
+        F.transform(_stretches(F.regexp_extract_all(p, F.lit(WORD), F.lit(0))), digest)
+    )))
+
+
+def _stretches(words: Column) -> Column:
+    """An array of words as an array of shorter ones."""
+
+    def split(words: Column) -> Column:
+        n = F.size(words)
+        ends = F.filter(F.transform(words, lambda w, i: F.when(F.xxhash64(w) % EVERY == 0, i + 1)), lambda i: i < n)
+        starts = F.concat(F.array(F.lit(0)), ends)
+        return F.flatten(F.zip_with(starts, F.concat(ends, F.array(n)), lambda start, end: F.transform(
+            F.sequence(start, end - 1, F.lit(MOST)), lambda i: F.slice(words, i + 1, F.least(F.lit(MOST), end - i))
+        )))
+
+    return F.transform(F.array(words), split)[0]
 
 
 _NONE = "cast(array() as array<struct<k: bigint, n: bigint>>)"
@@ -55,11 +81,16 @@ def _item(digest: str, count: str, level: str) -> str:
     return _let("h", f"xxhash64({digest}, {level})", f"named_struct('k', {digest}, 'n', {count}, 'at', {_cells_of('h')}, 'c', shiftrightunsigned(h, 24))")
 
 
-def sketch(digests: str, level: str = "0") -> str:
-    """SQL for the cells of an array of digests."""
-    return _let("items", f"transform({digests}, k -> {_item('k', '1L', level)})", f"""transform({_CELLS}, b -> aggregate(
+def _filled(items: str) -> str:
+    """SQL for the cells that hold an array of items."""
+    return _let("items", items, f"""transform({_CELLS}, b -> aggregate(
         filter(items, x -> (x.at & b) != 0), named_struct('b', b, 'n', 0L, 's', 0L, 'c', 0L),
-        (a, x) -> named_struct('b', a.b, 'n', a.n + 1L, 's', a.s + x.k, 'c', a.c + x.c)))""")
+        (a, x) -> named_struct('b', a.b, 'n', a.n + x.n, 's', a.s + x.n * x.k, 'c', a.c + x.n * x.c)))""")
+
+
+def sketch(digests: str) -> str:
+    """SQL for the cells of an array of digests."""
+    return _filled(f"transform({digests}, k -> {_item('k', '1L', '0')})")
 
 
 def _subtract(a: str, b: str) -> str:
@@ -70,7 +101,10 @@ def _peel(cells: str, level: str) -> str:
     """SQL for what remains of the cells and the digests found, each with its
     count: above 0 if the first text has more of it, below if the second."""
     alone = f"c.n != 0 and c.s % c.n = 0 and c.c % c.n = 0 and shiftrightunsigned(xxhash64(c.s div c.n, {level}), 24) = c.c div c.n"
-    peeled = f"array_distinct(transform(filter(state.cells, c -> {alone}), c -> {_item('c.s div c.n', 'c.n', level)}))"
+    # A digest that is alone in several cells is taken from the first of them.
+    items = f"transform(single, c -> named_struct('b', c.b, 'item', {_item('c.s div c.n', 'c.n', level)}))"
+    firsts = _let("bits", "aggregate(single, 0, (m, c) -> m | c.b)", f"filter({items}, p -> (p.item.at & bits & (p.b - 1)) = 0)")
+    peeled = _let("single", f"filter(state.cells, c -> {alone})", f"transform({firsts}, p -> p.item)")
     rest = """transform(state.cells, c -> aggregate(filter(peeled, p -> (p.at & c.b) != 0), c,
         (a, p) -> named_struct('b', a.b, 'n', a.n - p.n, 's', a.s - p.n * p.k, 'c', a.c - p.n * p.c)))"""
     then = f"""if(size(peeled) = 0, named_struct('cells', state.cells, 'found', state.found, 'over', true), named_struct(
@@ -84,7 +118,7 @@ def _attempt(cells: str, a: str, b: str, level: str) -> str:
     parts for the next one."""
     part = lambda side: f"transform(filter({side}_parts, x -> x.part = i), x -> x.k)"
     dealt = lambda side: f"transform({side}, k -> named_struct('k', k, 'part', shiftrightunsigned(xxhash64(k, {level}), {3 * TABLES}) & {PARTS - 1}))"
-    parts = f"transform(sequence(0, {PARTS - 1}), i -> named_struct('a', {part('a')}, 'b', {part('b')}))"
+    parts = f"filter(transform(sequence(0, {PARTS - 1}), i -> named_struct('a', {part('a')}, 'b', {part('b')})), p -> size(p.a) + size(p.b) > 0)"
     return _let("end", _peel(cells, level), f"""if(forall(end.cells, c -> c.n = 0 and c.s = 0 and c.c = 0),
         named_struct('found', end.found, 'parts', {_NO_PAIRS}),
         named_struct('found', {_NONE}, 'parts', {_let('a_parts', dealt(a), _let('b_parts', dealt(b), parts))}))""")
@@ -103,7 +137,8 @@ def fingerprint(sketch_col: str) -> Column:
 def difference(a: str, b: str) -> str:
     """SQL for the digests in which two columns of digests differ, with their
     counts (above 0: more of them in the first). Starts from their sketches."""
-    again = _attempt(_subtract(sketch("p.a", "level"), sketch("p.b", "level")), "p.a", "p.b", "level")
+    signed = lambda side, count: f"transform(p.{side}, k -> {_item('k', count, 'level')})"
+    again = _attempt(_filled(f"concat({signed('a', '1L')}, {signed('b', '-1L')})"), "p.a", "p.b", "level")
     grown = _let("tried", f"transform(state.parts, p -> {again})", "named_struct('found', concat(state.found, flatten(tried.found)), 'parts', flatten(tried.parts))")
     return f"""aggregate(sequence(1, {LEVELS}), {_attempt(_subtract(f'{a}_sketch', f'{b}_sketch'), a, b, '0')},
         (state, level) -> if(size(state.parts) = 0, state, {grown}), state -> state.found)"""
