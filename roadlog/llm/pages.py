@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from html import unescape
 from math import log
 from typing import NamedTuple
@@ -29,13 +28,20 @@ _TOKEN = re.compile(
     re.I | re.S,
 )
 #: Elements that hold no article text.
-ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
-#: Words in a class, id or role that mark such elements.
-ASIDE_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|login|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|recommended|related|search|share|sharing|sidebar|signup|social"
-    r"|sponsored|subscribe|toolbar|widget)(?![a-z])"
+ASIDE_TAGS = {"nav", "footer", "aside", "button", "dialog", "menu", "head"}
+_NEVER_TEXT = r"ads?|advert[a-z]*|comments?|consent|cookies?|disqus"
+_NAMES = (
+    rf"(?:{_NEVER_TEXT}|banner|breadcrumbs?|complementary|contentinfo|footer|login|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
+    r"|popup|promo|recommended|related|search|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)"
 )
+_PLACES = (
+    r"(?:\d+|area|articles|bar|block|blog|bottom|box|buttons?|container|form|global|icons?|inner|items?|left|links?|list|main|page|posts?"
+    r"|primary|right|secondary|section|site|sticky|stories|text|top|wrap|wrapper)"
+)
+#: Whole classes, ids and roles that mark such elements: one of the names, alone
+#: or joined to others and to words for its place, as in ``site-footer``.
+ASIDE_NAMES = re.compile(rf"(?:{_PLACES}[-_]+)*{_NAMES}(?:[-_]+(?:{_NAMES}|{_PLACES}))*", re.I)
+_NEVER_TEXT_NAMES = re.compile(rf"(?:.*[-_])?(?:{_NEVER_TEXT})(?:[-_].*)?", re.I)
 _MARKS = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Tags within a line of text; any other starts a new block.
 INLINE_TAGS = set(
@@ -44,59 +50,157 @@ INLINE_TAGS = set(
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE_TAGS = {"article", "main"}
 
+#: Open elements that a start tag ends, and the elements beyond which it ends
+#: none. Any tag that starts a block ends an open paragraph.
+_CELLS, _ROWS, _GROUPS = {"td", "th"}, {"tr"}, {"thead", "tbody", "tfoot", "caption", "colgroup"}
+_ENDED_BY = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    **dict.fromkeys(_CELLS, (_CELLS, {"table", "tr"})), **dict.fromkeys(_ROWS, (_CELLS | _ROWS, {"table"})),
+    **dict.fromkeys(_GROUPS, (_CELLS | _ROWS | _GROUPS, {"table"})),
+}
+_HEAD_TAGS = {"head", "base", "link", "meta", "title", "style", "script", "noscript", "template"}
+
+#: Open elements at a time; as in browsers, a deeper one takes the place of the last.
+MAX_DEPTH = 512
+
 LEAST_COST, UNSEEN_COST = 0.02, 0.3
 
 
 class Token(NamedTuple):
-    """A tag or a stretch of text between tags."""
+    """A tag or a stretch of text between tags, with its number of words."""
 
     tag: str | None
     text: str
+    words: int
     aside: bool
     marked: bool
 
 
-def tokens(html: str) -> Iterator[Token]:
+class _Aside:
+    """An element that may hold no article text: its first and last token, and
+    the words of the page before each."""
+
+    def __init__(self, wrapper: bool, start: int, words: int):
+        self.wrapper, self.start, self.end, self.before, self.after = wrapper, start, None, words, None
+
+
+def tokens(html: str) -> list[Token]:
     """Tags and texts of a page in order. ``aside``: inside an element without
     article text; ``marked``: inside an article element. A tag that opens an
-    aside is not itself inside it."""
-    at, aside, depth, marked = 0, None, 0, 0
+    aside is not itself inside it.
+
+    Elements without their end tag end where HTML ends them. A form or an
+    element that only its name makes an aside counts as text if it holds most
+    of the page's words, a main element or the first article.
+    """
+    at, words, marked = 0, 0, 0
+    row, asides, articles = [], [], []
+    open_tags: list[tuple[str, _Aside | None]] = []
+
+    def close(i: int, end: int) -> None:
+        for _, aside in open_tags[i:]:
+            if aside:
+                aside.end, aside.after = end, words
+        del open_tags[i:]
+
     for m in _TOKEN.finditer(html):
         if m.start() > at:
-            yield Token(None, html[at : m.start()], aside is not None, marked > 0)
+            text = html[at : m.start()]
+            n = len(text.split())
+            row.append((None, text, n, marked > 0))
+            words += n
         at = m.end()
         name = m["name"].lower() if m["name"] else None
         if not name:
             continue
-        yield Token(name, "", aside is not None, marked > 0)
+        if m["end"]:
+            i = _opened(open_tags, name)
+            if i is not None:
+                close(i + 1, len(row))
+                close(i, len(row) + 1)
+        else:
+            i = _ended_by(open_tags, name)
+            if i is not None:
+                close(i, len(row))
+        row.append((name, "", 0, marked > 0))
         if name in ARTICLE_TAGS:
+            if not m["end"] and (name == "main" or not articles):
+                articles.append(len(row))
             marked = max(0, marked + (-1 if m["end"] else 1))
-        if name == aside:
-            depth += -1 if m["end"] else 1
-            if not depth:
-                aside = None
-        elif aside is None and not m["end"] and name not in VOID_TAGS and (
-            name in ASIDE_TAGS or name == "header" and not marked or _is_aside(name, m["attrs"])
-        ):
-            aside, depth = name, 1
+        if not m["end"] and name not in VOID_TAGS:
+            kind = _aside_kind(name, m["attrs"], marked > 0)
+            aside = None if kind is None else _Aside(kind == "wrapper", len(row), words)
+            if aside:
+                asides.append(aside)
+            close(MAX_DEPTH - 1, len(row))
+            open_tags.append((name, aside))
     if at < len(html):
-        yield Token(None, html[at:], aside is not None, marked > 0)
-
-
-def _is_aside(name: str, attrs: str) -> bool:
-    return name not in ARTICLE_TAGS and name not in ("html", "body") and any(
-        ASIDE_NAMES.search(v.lower().replace("_", "-")) for v in _MARKS.findall(attrs)
-    )
+        n = len(html[at:].split())
+        row.append((None, html[at:], n, marked > 0))
+        words += n
+    close(0, len(row))
+    hidden, last = bytearray(len(row)), 0
+    for a in asides:
+        holds_article = a.wrapper and (2 * (a.after - a.before) > words or any(a.start < i <= a.end for i in articles))
+        if a.end > last and not holds_article:
+            hidden[a.start : a.end] = b"\1" * (a.end - a.start)
+            last = a.end
+    return [Token(tag, text, n, h > 0, inside) for (tag, text, n, inside), h in zip(row, hidden)]
+
+
+def _opened(open_tags: list, name: str) -> int | None:
+    """Place of the open element that an end tag closes. Tags within a line
+    close nothing outside their block, and others nothing outside their cell."""
+    for i in range(len(open_tags) - 1, -1, -1):
+        tag = open_tags[i][0]
+        if tag == name:
+            return i
+        if tag not in INLINE_TAGS and (name in INLINE_TAGS or name == "p") or tag == "table" or tag in _CELLS and name not in ("table", "tr", *_GROUPS):
+            return None
+    return None
+
+
+def _ended_by(open_tags: list, name: str) -> int | None:
+    """Place of the outermost open element that a start tag ends."""
+    if name in INLINE_TAGS or not open_tags:
+        return None
+    if open_tags[-1][0] == "head" and name not in _HEAD_TAGS:
+        return len(open_tags) - 1
+    found, (ends, within) = None, _ENDED_BY.get(name, ((), ()))
+    in_line = True
+    for i in range(len(open_tags) - 1, -1, -1):
+        tag = open_tags[i][0]
+        if tag in ends or in_line and tag == "p":
+            found = i
+        elif tag in within:
+            break
+        in_line = in_line and tag in INLINE_TAGS
+        if not in_line and not ends:
+            break
+    return found
+
+
+def _aside_kind(name: str, attrs: str, marked: bool) -> str | None:
+    """"aside" for an element without article text, "wrapper" if it could also
+    stand around the article."""
+    if name in ASIDE_TAGS:
+        return "aside"
+    if name in ARTICLE_TAGS or name in ("html", "body"):
+        return None
+    marks = [v for value in _MARKS.findall(attrs) for v in value.strip("\"'").split() if ASIDE_NAMES.fullmatch(v)] if attrs else []
+    if any(map(_NEVER_TEXT_NAMES.fullmatch, marks)):
+        return "aside"
+    return "wrapper" if marks or name == "form" or name == "header" and not marked else None
 
 
 def main_text(html: str | None, costs: dict[str, float]) -> str:
     """Text of the best region, its blocks joined by an empty line; empty for a
     null page or one without text. Of equal regions the first is taken."""
-    row = list(tokens(html or ""))
+    row = tokens(html or "")
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
     for i, t in enumerate(row):
         if t.tag is None:
-            total += 0 if t.aside else len(t.text.split())
+            total += 0 if t.aside else t.words
         elif not t.aside:
             total -= costs.get(t.tag, UNSEEN_COST)
         if total > best:
