@@ -226,7 +226,7 @@ def learn_costs(pages: DataFrame, html_col: str = "html", max_pages: int = 2000)
     chosen by a hash of the page. Empty if there are none, so that every tag
     has the cost of an unseen one."""
     marked = pages.where(F.lower(html_col).rlike("<(article|main)[ >]")).select(F.col(html_col).alias("html"))
-    share = min(1.0, max_pages / max(1, pages.count()))
+    share = min(1.0, max_pages / max(1, marked.count()))
 
     def count(batches):
         for batch in batches:
