@@ -6,8 +6,9 @@ aligned words with up to three substitutions are hit by at least one seed.
 Seeds of the test items and of the documents are joined on their hash, and the
 words around each hit are compared one by one: an overlap counts if 13 of 16
 aligned words are equal. Items of fewer than 16 words are also sought as whole
-phrases; those under 13 must match entirely, and those under five words are too
-common to be evidence and match nothing.
+phrases, in which three of 16 words may differ in proportion, so one of six to
+ten; those under five words are too common to be evidence and match nothing. In
+scripts written without spaces every character is a word.
 
 Documents produce a seed at every word. A bitmap of the test seeds, whose size
 does not depend on either table, drops nearly all of them before the shuffle;
@@ -16,7 +17,9 @@ what it lets through by chance is removed by the join.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +37,41 @@ BITMAP_BITS = 24
 #: Words compared around a hit: those of every window that holds its first word.
 REACH = 2 * WINDOW - 1
 
+#: UTF-8 characters of scripts without spaces (Thai to Myanmar, Khmer, Chinese
+#: and Japanese).
+_UNSPACED = re.compile(
+    rb"(?:\xe0[\xb8-\xbf]|\xe1[\x80\x81\x9e\x9f]|[\xe3-\xe9][\x80-\xbf]|\xef[\xa4-\xab])[\x80-\xbf]|\xf0[\xa0-\xbf][\x80-\xbf]{2}"
+)
+#: Quickly tells most texts without such characters.
+_LEADS = re.compile(rb"[\xe0\xe1\xe3-\xe9\xef\xf0]")
+#: Punctuation in these scripts.
+_SIGNS = re.compile(rb"\xe3\x80[\x80-\x84\x88-\xbf]|\xef\xbc[\x81-\x8f\x9a-\xa0]|\xef\xbd[\xa1-\xa4]")
+
 _HIT = "hash bigint, id bigint, at int, n_words int, around binary"
 
 
+def _words(text: bytes | None) -> list[bytes]:
+    if text and _LEADS.search(text):
+        text = _UNSPACED.sub(rb" \g<0> ", _SIGNS.sub(b" ", text))
+    return plain_words(text)
+
+
+def _may_differ(n_words):
+    """Words of a short item that may be substituted."""
+    return n_words * (WINDOW - MIN_EQUAL) // WINDOW
+
+
+def _phrase_masks(n: int) -> list[str]:
+    """Masks over a whole item of ``n`` words, one of which survives as many
+    substitutions as may occur: each ignores that many of a few equal parts.
+    With one word less than a window, ``MASKS`` already survive them."""
+    k = _may_differ(n)
+    if not k or n == WINDOW - 1:
+        return ["1" * n]
+    part = [i * (k + 2) // n for i in range(n)]
+    return ["".join("01"[p not in ignored] for p in part) for ignored in combinations(range(k + 2), k)]
+
+
 def _seeds(hashes: np.ndarray, masks: tuple[str, ...]) -> Iterator[np.ndarray]:
     """For each mask, the seed that starts at each word, while it fits."""
     with np.errstate(over="ignore"):
@@ -50,15 +85,15 @@ def _seeds(hashes: np.ndarray, masks: tuple[str, ...]) -> Iterator[np.ndarray]:
             yield seed
 
 
-def _hits(batches, short_masks, padding: int, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _hits(batches, short_lengths, padding: int, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Seeds of (id, text) rows with the words around them; with a bitmap, only
     the seeds that it holds."""
     for batch in batches:
         out: list[tuple] = []
         for id_, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            hashes = word_hashes(plain_words(text))
+            hashes = word_hashes(_words(text))
             padded = None
-            masks = MASKS + tuple("1" * n for n in short_masks if bitmap is not None or n == len(hashes))
+            masks = MASKS + tuple(m for n in short_lengths if bitmap is not None or n == len(hashes) for m in _phrase_masks(n))
             for seed in _seeds(hashes, masks):
                 slot = seed >> np.uint64(64 - BITMAP_BITS)
                 at = np.arange(len(seed)) if bitmap is None else np.flatnonzero(bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
@@ -87,7 +122,7 @@ def _verified(batches) -> Iterator[pa.RecordBatch]:
         ours, theirs = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(-1, REACH) for i in (5, 6))
         equal = ours == theirs
         total = np.pad(np.cumsum(equal, axis=1), ((0, 0), (1, 0)))
-        good = total[:, WINDOW:] - total[:, :-WINDOW] >= np.minimum(MIN_EQUAL, n_words)[:, None]
+        good = total[:, WINDOW:] - total[:, :-WINDOW] >= np.where(n_words < WINDOW, n_words - _may_differ(n_words), MIN_EQUAL)[:, None]
         inside = np.zeros_like(equal)
         for start in range(WINDOW):
             inside[:, start : start + WINDOW] |= good[:, start : start + 1]

@@ -114,6 +114,17 @@ def test_overlaps_tolerate_substitutions(spark):
     assert decontaminate.overlaps(docs.limit(0), tests).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    for n in range(decontaminate.MIN_ITEM_WORDS, decontaminate.WINDOW - 1):
+        for changed in combinations(range(n), n * 3 // 16):
+            assert any(all(mask[c] == "0" for c in changed) for mask in decontaminate._phrase_masks(n))
+    texts = ["x y one two three four five six seven eight z", "x one two three CHANGED five six seven eight", "one two A four B six seven eight", "他说：水在一百度时会沸腾。对吗", "ต้นไม้สีเขียว"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = [(10, "one two three four five six seven eight"), (11, "水在一百度时会沸腾"), (12, "ไม้สีเขียว")]
+    found = decontaminate.overlaps(docs, spark.createDataFrame(items, "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 10), (1, 10), (3, 11), (4, 12)}
+
+
 def plain_removal(texts, window):
     counts, words = {}, [(t or "").encode().split() for t in texts]
     for w in words:
