@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlog.llm import archives, decontaminate, language, licenses, pages, pieces, quality, simhash, substrings
+from roadlog.llm import archives, decontaminate, language, licenses, pages, pieces, quality, rules, simhash, substrings
 from roadlog.session import new_work_dir
 
 
@@ -75,6 +75,13 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rules_on_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts that describe every document, and whether fixed and learned rules
+    keep it; the rules are learned from the labels of those not held out."""
+    found = rules.judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~_held_out("id"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
 def piece_tokens(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Token ids of every document and whether they decode to its text. The
     model is by default the one in the folder that TOKENIZER_DIR names."""

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlog.llm.words import numbered, repeated_places
+
 #: Texts that a task looks at together.
 ROWS_AT_ONCE = 500
 
@@ -129,25 +131,6 @@ def runs_of(letters: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(found), axis=0)
 
 
-def _repetitive(letters: np.ndarray, size: int) -> np.ndarray:
-    """Places covered by ``size`` letters in a row that occur again."""
-    n = len(letters) - size + 1
-    if n < 2:
-        return np.zeros(len(letters), bool)
-    window, names = np.zeros(n, np.uint64), letters.astype(np.uint64) + np.uint64(1)
-    for k in range(size):
-        window = (window ^ names[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
-        window ^= window >> np.uint64(29)
-    ordered = np.sort(window)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(twice):
-        return np.zeros(len(letters), bool)
-    again = np.zeros(len(letters) + 1, np.int64)
-    again[:n] = twice[np.minimum(np.searchsorted(twice, window), len(twice) - 1)] == window
-    total = np.cumsum(again)
-    return total[:-1] > np.concatenate([np.zeros(size, np.int64), total[: len(letters) - size]])
-
-
 def word_runs(words: list[bytes], min_words: int = 12) -> list[tuple[int, int, int]]:
     """(start, length, period) of every run of at least ``min_words`` words.
 
@@ -156,13 +139,12 @@ def word_runs(words: list[bytes], min_words: int = 12) -> list[tuple[int, int, i
     out first; what is left falls into pieces with a mark of its own between
     any two, which no run can cross.
     """
-    names = {word: i for i, word in enumerate(dict.fromkeys(words))}
-    letters = np.fromiter(map(names.__getitem__, words), np.int64, len(words))
-    keep = _repetitive(letters, max(1, min_words // 2))
+    letters = numbered(words)
+    keep = repeated_places(letters, max(1, min_words // 2))
     if not keep.any():
         return []
     marks = np.flatnonzero(~keep[1:] & keep[:-1]) + 1
-    letters[marks] = len(names) + np.arange(len(marks))
+    letters[marks] = len(words) + np.arange(len(marks))
     keep[marks] = True
     places = np.flatnonzero(keep)
     runs = runs_of(letters[places])

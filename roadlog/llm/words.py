@@ -21,3 +21,30 @@ def plain_words(text: bytes | None) -> list[bytes]:
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def numbered(words: list[bytes]) -> np.ndarray:
+    """A number for each word; equal words have equal numbers, below the number
+    of words."""
+    names = {word: i for i, word in enumerate(dict.fromkeys(words))}
+    return np.fromiter(map(names.__getitem__, words), np.int64, len(words))
+
+
+def repeated_places(letters: np.ndarray, size: int) -> np.ndarray:
+    """Whether each place is covered by ``size`` letters in a row that stand
+    somewhere else in the sequence too. Compares them by 64-bit hashes."""
+    n = len(letters) - size + 1
+    if n < 2:
+        return np.zeros(len(letters), bool)
+    window, names = np.zeros(n, np.uint64), letters.astype(np.uint64) + np.uint64(1)
+    for k in range(size):
+        window = (window ^ names[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
+        window ^= window >> np.uint64(29)
+    ordered = np.sort(window)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(twice):
+        return np.zeros(len(letters), bool)
+    again = np.zeros(len(letters) + 1, np.int64)
+    again[:n] = twice[np.minimum(np.searchsorted(twice, window), len(twice) - 1)] == window
+    total = np.cumsum(again)
+    return total[:-1] > np.concatenate([np.zeros(size, np.int64), total[: len(letters) - size]])
