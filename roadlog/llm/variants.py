@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from math import ceil, log, log2
 
 import pandas as pd
@@ -40,8 +41,9 @@ SHARED_BY = 16
 #: ... and more than so great a part of all grams are equal to it, which keeps
 #: the dictionary below ``MOST_GRAMS`` entries for each length.
 MOST_GRAMS = 50_000
-#: Texts whose words are counted together.
-ROWS_AT_ONCE = 1_000
+#: Rows that a task unpacks together, and different pieces that it counts
+#: before it hands the counts on.
+ROWS_AT_ONCE, COUNTED_AT_ONCE = 200, 100_000
 
 
 def lower_ascii(text: bytes) -> str:
@@ -49,41 +51,46 @@ def lower_ascii(text: bytes) -> str:
     return text.translate(_LOWER).decode("utf-8", "replace")
 
 
-def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = 6, min_count: int = 5) -> DataFrame:
-    """``(word, n)``: the words of all texts with at least ``min_letters``
-    letters and ``min_count`` occurrences. Tasks add up their own texts first,
-    so a word that is everywhere sends one row for each of their batches."""
-    long_run = re.compile(f"{LETTER}{{{min_letters},}}")
+def _count(column: DataFrame, pieces_of: Callable[[bytes | str], list[str]]) -> DataFrame:
+    """``(piece, n)``: how often each piece occurs in the values of a column.
+    Tasks add up their own rows first, in bounded memory, so that a piece that is
+    everywhere does not send a row for each place."""
 
     def of(batches):
+        counts: Counter[str] = Counter()
+        pack = lambda: pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["piece", "n"])
         for batch in batches:
-            counts: Counter[str] = Counter()
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                for text in batch.column(0).slice(at, ROWS_AT_ONCE).to_pylist():
-                    if text:
-                        counts.update(long_run.findall(lower_ascii(text)))
-            yield pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+                for value in batch.column(0).slice(at, ROWS_AT_ONCE).to_pylist():
+                    if value:
+                        counts.update(pieces_of(value))
+                if len(counts) > COUNTED_AT_ONCE:
+                    yield pack()
+                    counts.clear()
+        yield pack()
 
-    counts = docs.select(F.col(text_col).cast("binary")).mapInArrow(of, "word string, n bigint")
-    return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    return column.mapInArrow(of, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
+
+
+def count_words(docs: DataFrame, text_col: str = "text", min_letters: int = 6, min_count: int = 5) -> DataFrame:
+    """``(word, n)``: the words of all texts with at least ``min_letters``
+    letters and ``min_count`` occurrences."""
+    long_run = re.compile(f"{LETTER}{{{min_letters},}}")
+    counts = _count(docs.select(F.col(text_col).cast("binary")), lambda text: long_run.findall(lower_ascii(text)))
+    return counts.where(F.col("n") >= min_count).withColumnRenamed("piece", "word")
 
 
 def common_grams(words: DataFrame) -> set[str]:
     """The gram dictionary of a table of distinct words. Grams of each length
     hold fewer than :data:`MOST_GRAMS` entries, whatever the number of words."""
-    def of(batches):
-        for batch in batches:
-            counts: Counter[str] = Counter()
-            for word in batch.column(0).to_pylist():
-                ring, places = word + MARK + word, range(len(word) + 1)
-                for size in range(SHORTEST, min(len(word), LONGEST - 1) + 1):
-                    counts.update([ring[at : at + size] for at in places])
-            yield pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["gram", "n"])
-
-    grams = words.select("word").mapInArrow(of, "gram string, n bigint")
+
+    def grams(word: str) -> list[str]:
+        ring, places = word + MARK + word, range(len(word) + 1)
+        return [ring[at : at + size] for size in range(SHORTEST, min(len(word), LONGEST - 1) + 1) for at in places]
+
     letters = words.agg(F.sum(F.length("word") + 1)).first()[0] or 0
-    found = grams.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") > max(SHARED_BY, letters / MOST_GRAMS))
-    return {row.gram for row in found.select("gram").toLocalIterator()}
+    found = _count(words.select("word"), grams).where(F.col("n") > max(SHARED_BY, letters / MOST_GRAMS))
+    return {row.piece for row in found.select("piece").toLocalIterator()}
 
 
 def rarest_grams(word: str, longest: int, common: set[str]) -> list[str]:
