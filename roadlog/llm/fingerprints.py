@@ -8,10 +8,14 @@ single digest gives it away, removing it frees other cells, and so on until all
 cells are empty and the differing digests are known.
 
 If more paragraphs differ than the cells can hold, the attempt is repeated with
-eight times as many: the digests are dealt into eight sketches by their hash,
-and only sketches that fail again grow further. A digest that occurs several
-times is peeled at once with its count. Everything is one Spark expression over
-arrays, so rows never leave their partition and nothing is stored in between.
+more of them: the digests are dealt into several sketches by their hash, and
+only sketches that fail again grow further. How many are needed follows from the
+sketch itself. Digests are evenly spread numbers, so the squares of the sums that
+are left in the cells, taken about the mean, grow with the number of differing
+ones. If that estimate is beyond what a sketch can hold, it is not peeled first.
+A digest that occurs several times is peeled at once with its count. Everything
+is one Spark expression over arrays, so rows never leave their partition and
+nothing is stored in between.
 """
 
 from __future__ import annotations
@@ -19,7 +23,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TABLES, SLOTS, PARTS = 3, 8, 8
+TABLES, SLOTS = 3, 8
+#: Differing digests that a sketch can nearly always give back, and how many it
+#: gets when digests are dealt into up to ``MOST_PARTS`` sketches.
+HOLDS, AIM, MOST_PARTS = 18, 14, 32
 #: Rounds of peeling; a sketch that can be emptied needs far fewer.
 ROUNDS = 10
 #: Times a sketch can grow: enough for any number of paragraphs.
@@ -105,23 +112,37 @@ def _peel(cells: str, level: str) -> str:
     items = f"transform(single, c -> named_struct('b', c.b, 'item', {_item('c.s div c.n', 'c.n', level)}))"
     firsts = _let("bits", "aggregate(single, 0, (m, c) -> m | c.b)", f"filter({items}, p -> (p.item.at & bits & (p.b - 1)) = 0)")
     peeled = _let("single", f"filter(state.cells, c -> {alone})", f"transform({firsts}, p -> p.item)")
-    rest = """transform(state.cells, c -> aggregate(filter(peeled, p -> (p.at & c.b) != 0), c,
-        (a, p) -> named_struct('b', a.b, 'n', a.n - p.n, 's', a.s - p.n * p.k, 'c', a.c - p.n * p.c)))"""
+    taken = "aggregate(filter(peeled, p -> (p.at & c.b) != 0), c, (a, p) -> named_struct('b', a.b, 'n', a.n - p.n, 's', a.s - p.n * p.k, 'c', a.c - p.n * p.c))"
+    rest = _not_empty(f"transform(state.cells, c -> {taken})")
     then = f"""if(size(peeled) = 0, named_struct('cells', state.cells, 'found', state.found, 'over', true), named_struct(
         'cells', {rest}, 'found', concat(state.found, transform(peeled, p -> named_struct('k', p.k, 'n', p.n))), 'over', false))"""
-    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {cells}, 'found', {_NONE}, 'over', false), (state, round) ->
+    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {_not_empty(cells)}, 'found', {_NONE}, 'over', false), (state, round) ->
         if(state.over, state, {_let('peeled', peeled, then)}))"""
 
 
-def _attempt(cells: str, a: str, b: str, level: str) -> str:
+def _not_empty(cells: str) -> str:
+    return f"filter({cells}, c -> c.n != 0 or c.s != 0 or c.c != 0)"
+
+
+def _estimate(cells: str) -> str:
+    """SQL for about how many digests differ. Digests and their checksums are
+    numbers of 40 bits; the variance of one is 2**80 / 12."""
+    square = lambda total: f"pow(({total} - c.n * {float(1 << 39)}D) / {float(1 << 40)}D, 2)"
+    return f"aggregate({cells}, 0D, (sum, c) -> sum + {square('c.s')} + {square('c.c')}) * {12 / (2 * TABLES)}D"
+
+
+def _attempt(cells: str, a: str, b: str, level: str, first: bool = False) -> str:
     """SQL for one attempt: the digests found, or the two arrays dealt into
-    parts for the next one."""
+    parts for the next one. Only a first attempt may be left out; later ones may
+    hold a single digest many times, which looks like many."""
+    dealt = lambda side: f"transform({side}, k -> named_struct('k', k, 'part', pmod(shiftrightunsigned(xxhash64(k, {level}), {3 * TABLES}), parts)))"
     part = lambda side: f"transform(filter({side}_parts, x -> x.part = i), x -> x.k)"
-    dealt = lambda side: f"transform({side}, k -> named_struct('k', k, 'part', shiftrightunsigned(xxhash64(k, {level}), {3 * TABLES}) & {PARTS - 1}))"
-    parts = f"filter(transform(sequence(0, {PARTS - 1}), i -> named_struct('a', {part('a')}, 'b', {part('b')})), p -> size(p.a) + size(p.b) > 0)"
-    return _let("end", _peel(cells, level), f"""if(forall(end.cells, c -> c.n = 0 and c.s = 0 and c.c = 0),
-        named_struct('found', end.found, 'parts', {_NO_PAIRS}),
-        named_struct('found', {_NONE}, 'parts', {_let('a_parts', dealt(a), _let('b_parts', dealt(b), parts))}))""")
+    pairs = f"filter(transform(sequence(0, parts - 1), i -> named_struct('a', {part('a')}, 'b', {part('b')})), p -> size(p.a) + size(p.b) > 0)"
+    count = f"cast(greatest(2, least({MOST_PARTS}, ceil(differing / {AIM}))) as int)"
+    grown = f"named_struct('found', {_NONE}, 'parts', {_let('parts', count, _let('a_parts', dealt(a), _let('b_parts', dealt(b), pairs)))})"
+    peeled = _let("end", _peel("cells", level), f"""if(size(end.cells) = 0,
+        named_struct('found', end.found, 'parts', {_NO_PAIRS}), {grown})""")
+    return _let("cells", cells, _let("differing", _estimate("cells"), f"if(differing > {HOLDS}, {grown}, {peeled})" if first else peeled))
 
 
 def with_sketches(texts: DataFrame, *digest_cols: str) -> DataFrame:
@@ -140,7 +161,7 @@ def difference(a: str, b: str) -> str:
     signed = lambda side, count: f"transform(p.{side}, k -> {_item('k', count, 'level')})"
     again = _attempt(_filled(f"concat({signed('a', '1L')}, {signed('b', '-1L')})"), "p.a", "p.b", "level")
     grown = _let("tried", f"transform(state.parts, p -> {again})", "named_struct('found', concat(state.found, flatten(tried.found)), 'parts', flatten(tried.parts))")
-    return f"""aggregate(sequence(1, {LEVELS}), {_attempt(_subtract(f'{a}_sketch', f'{b}_sketch'), a, b, '0')},
+    return f"""aggregate(sequence(1, {LEVELS}), {_attempt(_subtract(f'{a}_sketch', f'{b}_sketch'), a, b, '0', first=True)},
         (state, level) -> if(size(state.parts) = 0, state, {grown}), state -> state.found)"""
 
 
