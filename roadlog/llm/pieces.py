@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
-#: Words whose paths are kept; the store is emptied when it is full.
+#: Words whose paths are kept, and as many that may not be met again.
 KEPT_WORDS = 1 << 18
 #: Weight of an unknown character beyond that of the least likely piece.
 UNKNOWN_WEIGHT = 10.0
@@ -66,8 +66,9 @@ class PieceTransducer(dict):
         whole = regex.compile(r" *[\p{L}\p{M}]+| *[^\p{L}\p{M} ]+| +")
         apart = all(whole.fullmatch(p.replace(SPACE, " ")) for p in self.ids)
         self.words = whole.findall if apart else regex.compile(".+", regex.S).findall
+        self.aside: dict[str, tuple[int, ...]] = {}
         self.parts: dict[int, tuple[int, int]] = {}
-        self.stands = lru_cache(1 << 16)(self._stands)
+        self.stands = lru_cache(1 << 17)(self._stands)
         if self.merges:
             self._find_parts()
         #: States of the transducer: each prefix of a piece, with the piece that ends there.
@@ -107,33 +108,74 @@ class PieceTransducer(dict):
                 before, first_if_equal, left = self.weight[left], False, a[1]
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        """Least path through one word; keeps it."""
-        text, n, states, merges = word.replace(" ", SPACE), len(word), self.states, self.merges
+        """Least path through one word; keeps it. When the store is full it is
+        set aside, and only words that are met again come back from there."""
+        path = self.aside.pop(word, None)
+        if path is None:
+            text = word.replace(" ", SPACE)
+            path = tuple(self._merged(text) if self.merges else self._lightest(text))
+        if len(self) >= KEPT_WORDS:
+            self.aside = dict(self)
+            self.clear()
+        self[word] = path
+        return path
+
+    def _merged(self, text: str) -> list[int]:
+        """The only path of finite weight through a BPE model. Tries the longest
+        piece first. A place that it comes back from is never tried again, since
+        only one path of finite weight leads to each place."""
+        n, states, stands = len(text), self.states, self.stands
+        path, arcs, lost, at, last = [], [], set(), 0, NO_PIECE
+        while at < n:
+            if len(arcs) == len(path):
+                found, end = [], at + 1
+                piece = states.get(text[at])
+                while piece is not None:
+                    if piece != NO_PIECE:
+                        found.append((end, piece))
+                    end += 1
+                    piece = states.get(text[at:end]) if end <= n else None
+                arcs.append(found or [(at + 1, NO_PIECE)])
+            options = arcs[-1]
+            while options:
+                end, piece = options.pop()
+                if end not in lost and (last == NO_PIECE or piece == NO_PIECE or stands(last, piece)):
+                    path.append((at, piece))
+                    at, last = end, piece
+                    break
+            else:
+                lost.add(at)
+                arcs.pop()
+                at, _ = path.pop()
+                last = path[-1][1] if path else NO_PIECE
+        out: list[int] = []
+        for start, piece in path:
+            if piece == NO_PIECE:
+                out += self._fallback(text[start])
+            else:
+                out.append(piece)
+        return out
+
+    def _lightest(self, text: str) -> list[int]:
+        """The path of least weight through a unigram model."""
+        n, states = len(text), self.states
         best: list[tuple[float, int, int]] = [(0.0, 0, NO_PIECE)] + [(inf, 0, NO_PIECE)] * n
         for start in range(n):
-            cost, _, last = best[start]
-            if cost == inf:
-                continue
+            cost = best[start][0]
             if text[start] not in self.ids:
                 best[start + 1] = min(best[start + 1], (cost + self.unknown_weight, start, NO_PIECE))
             for end in range(start + 1, n + 1):
                 piece = states.get(text[start:end])
                 if piece is None:
                     break
-                if piece == NO_PIECE or merges and (best[end][0] < inf or last != NO_PIECE and not self.stands(last, piece)):
-                    continue
-                total = cost if merges else cost + self.weight[piece]
-                if total < best[end][0]:
-                    best[end] = total, start, piece
+                if piece != NO_PIECE and cost + self.weight[piece] < best[end][0]:
+                    best[end] = cost + self.weight[piece], start, piece
         path, at = [], n
         while at:
             _, start, piece = best[at]
             path.append([piece] if piece != NO_PIECE else self._fallback(text[start:at]))
             at = start
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        self[word] = tuple(i for ids in reversed(path) for i in ids)
-        return self[word]
+        return [i for ids in reversed(path) for i in ids]
 
     def _fallback(self, char: str) -> list[int]:
         return [self.bytes[b] for b in char.encode()] if self.bytes else [self.unknown]
