@@ -40,9 +40,17 @@ _LINE_SCHEMA = T.ArrayType(RECORD_SCHEMA)
 _MALFORMED = "\u0000malformed"
 _PARSE_SCHEMA = T.ArrayType(T.StructType(RECORD_SCHEMA.fields + [T.StructField(_MALFORMED, T.BooleanType())]))
 
-#: Fields the feed sends as JSON strings; numbers or objects are expected
-#: only in the coordinates and the location.
-TEXT_ONLY_FIELDS = [f for f in KNOWN_FIELDS if f not in ("latitude", "longitude", "location")]
+# Patterns of JSON values. All repetitions are possessive, so that long lines
+# neither backtrack nor deepen the stack.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+#: How deeply objects and lists inside a record may be nested.
+_DEPTH = 6
+
+
+def _nested(depth: int) -> str:
+    inner = f"|{_nested(depth - 1)}" if depth else ""
+    return rf"(?:\{{(?:[^{{}}\[\]\"]|{_STRING}{inner})*+\}}|\[(?:[^{{}}\[\]\"]|{_STRING}{inner})*+\])"
+
 
 LANDING = ["file_path", "landed_at"]
 RECORD_ID = ["file_path", "landed_at", "line_no", "element_no"]
@@ -59,16 +67,21 @@ def is_blank(body: Column) -> Column:
     return body.rlike(_BLANK)
 
 
-def _parse(body: Column, schema: T.ArrayType) -> Column:
+def _is_object(body: Column) -> Column:
+    return F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
+
+
+def _parse(body: Column, schema: T.ArrayType, quote: bool = True) -> Column:
     """The records of a line, or null if it is anything but one JSON object or
     array of objects.
 
     The line is read as the value of a field, so that text after it breaks the
-    syntax instead of being skipped. Bare numbers of the coordinate fields are
-    quoted first: the reader would print ``31.007690`` as ``31.00769``.
+    syntax instead of being skipped. With ``quote``, bare numbers of the
+    coordinate fields are quoted first: the reader would print ``31.007690`` as
+    ``31.00769``.
     """
-    quoted = F.regexp_replace(body, r'"(latitude|longitude)"\s*:\s*(-?[0-9][0-9.eE+\-]*)', '"$1":"$2"')
-    inner = F.when(F.ltrim(body).startswith("{"), F.concat(F.lit("["), quoted, F.lit("]"))).otherwise(quoted)
+    quoted = F.regexp_replace(body, r'"(latitude|longitude)"\s*:\s*(-?[0-9][0-9.eE+\-]*)', '"$1":"$2"') if quote else body
+    inner = F.when(_is_object(body), F.concat(F.lit("["), quoted, F.lit("]"))).otherwise(quoted)
     line = F.concat(F.lit('{"line":'), inner, F.lit("}"))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     return F.from_json(line, T.StructType([T.StructField("line", schema)]), strict)["line"]
@@ -131,22 +144,37 @@ def superseded_flag_for(lines: DataFrame, feed: DataFrame) -> DataFrame:
     ).drop("_latest")
 
 
-def _raw_token(body: Column, name: str, parsed: Column) -> Column:
-    """The value of key ``name`` as written in a one-object line.
+def records_with_text(body: Column) -> Column:
+    """The line's records, each with its own text, as an array of ``record``
+    and ``text``. A malformed line gives one stand-in record."""
+    stand_in = F.array(F.struct(*[F.lit(None).cast("string").alias(n) for n in KNOWN_FIELDS], F.lit(True).alias(_MALFORMED)))
+    records = F.coalesce(_parse(body, _PARSE_SCHEMA, quote=False), stand_in)
+    texts = F.when(_is_object(body), F.array(body)).otherwise(
+        F.regexp_extract_all(F.regexp_replace(body, r"^\s*\[", ""), F.lit(_nested(_DEPTH)), F.lit(0))
+    )
+    both = F.zip_with(records, texts, lambda r, t: F.struct(r.alias("record"), t.alias("text")))
+    # A malformed line may hold more objects than its stand-in record.
+    return F.filter(both, lambda x: x["record"].isNotNull() | x["text"].isNull())
+
+
+def is_malformed(record: Column) -> Column:
+    """Whether a record of :func:`records_with_text` stands for text that is none."""
+    return F.coalesce(record[_MALFORMED], record.isNull())
+
 
-    Spark's JSON reader hands back numbers and objects re-rendered
-    (``31.007690`` becomes ``31.00769``). When the value is not a JSON string,
-    its text is cut from the line instead: a number, or a flat object such as
-    a location point. Anything else keeps the reader's rendering.
+def field_text(record: Column, text: Column, name: str) -> Column:
+    """A field as the feed wrote it: a string's value with escapes decoded, and
+    the very text of a number, object, list, true or false.
+
+    The JSON reader prints those anew (``31.007690`` becomes ``31.00769``), so
+    they are cut from the record's text, unless the value stands there as a
+    plain string. Keys inside other values are passed over.
     """
-    key = F.lit('"' + name + '":"')
-    number = r'"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    flat_object = r'"' + name + r'"\s*:\s*(\{[^{}]*\})'
-    cut = F.coalesce(
-        F.nullif(F.regexp_extract(body, number, 1), F.lit("")),
-        F.nullif(F.regexp_extract(body, flat_object, 1), F.lit("")),
-    )
-    return F.when(parsed.isNull() | body.contains(key), parsed).otherwise(F.coalesce(cut, parsed))
+    value = rf"(?:{_STRING}|{_nested(_DEPTH)}|[^\s,{{}}\[\]\"]++)"
+    written = F.regexp_extract(text, rf'^\s*\{{\s*(?:{_STRING}\s*:\s*{value}\s*,\s*)*?"{name}"\s*:\s*({value})', 1)
+    parsed = record[name]
+    plain = parsed.isNull() | F.contains(text, F.concat(F.lit(f'"{name}":"'), parsed, F.lit('"')))
+    return F.when(plain, parsed).when((written == "") | written.startswith('"'), parsed).otherwise(written)
 
 
 def parse_lines(lines: DataFrame, keep=("run_date",)) -> DataFrame:
@@ -159,33 +187,18 @@ def parse_lines(lines: DataFrame, keep=("run_date",)) -> DataFrame:
     with escapes decoded; numbers and objects keep the text of the line.
     """
     keep = [k for k in keep if k not in ("file_path", "landed_at", "line_no")]
-    bad_record = F.array(F.struct(*[F.lit(None).cast("string").alias(n) for n in KNOWN_FIELDS],
-                                  F.lit(True).alias(_MALFORMED)))
-    recs = F.coalesce(_parse(F.col("body"), _PARSE_SCHEMA), bad_record)
     exploded = lines.where(~is_blank(F.col("body"))).select(
-        *keep,
-        "file_path",
-        "landed_at",
-        "line_no",
-        F.posexplode(recs).alias("_pos", "_rec"),
-        F.when(F.ltrim(F.col("body")).startswith("{"), F.col("body")).alias("_obj"),
-    ).withColumn("malformed", F.coalesce(F.col("_rec")[_MALFORMED], F.lit(False)))
-    body = F.col("_obj")
-
-    def field(n):
-        v = F.col("_rec")[n]
-        if n in TEXT_ONLY_FIELDS:
-            return v.alias(n)
-        return F.when(body.isNull(), v).otherwise(_raw_token(body, n, v)).alias(n)
-
+        *keep, "file_path", "landed_at", "line_no", F.posexplode(records_with_text(F.col("body"))).alias("_pos", "_found")
+    )
+    record, text = F.col("_found.record"), F.col("_found.text")
     return exploded.select(
         *keep,
         "file_path",
         "landed_at",
         "line_no",
         (F.col("_pos") + 1).cast("int").alias("element_no"),
-        *[field(n) for n in KNOWN_FIELDS],
-        "malformed",
+        *[field_text(record, text, n).alias(n) for n in KNOWN_FIELDS],
+        is_malformed(record).alias("malformed"),
     )
 
 
