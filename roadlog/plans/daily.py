@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from roadlog.operators import quality, warehouse
 from roadlog.operators.refine import REFINED_COLUMNS, refine
 from roadlog.sources import feed as rawfeed
+from roadlog.sources import pages as api
 from roadlog.sources.layers import path_exists, read_layer, write_partitions, write_snapshot
 
 REPORT_SCHEMA = T.StructType(
@@ -38,6 +39,7 @@ REPORT_SCHEMA = T.StructType(
         T.StructField("published_rows", T.LongType()),
     ]
 )
+FETCH_FAILED = "fetch_failed"
 SCAN_FAILED = "scan_failed"
 EMPTY_INPUT = "empty_input"
 GATE_FAILED = "gate_failed"
@@ -60,6 +62,7 @@ class Layout:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self.raw = f"{self.root}/raw"
         self.refined = "refined"
         self.history = f"{self.root}/validation_history"
         self.reports = f"{self.root}/reports"
@@ -212,6 +215,47 @@ def backfill(spark: SparkSession, feed: DataFrame, rules, root: str, chunk_days:
     return stored_reports(spark, layout)
 
 
+def _store_unread(spark: SparkSession, layout: Layout, outcomes: dict) -> list[dict]:
+    """Store and return reports of run dates that had no lines to process."""
+    reports = [{"run_date": d, "lines": 0, "records": 0, "rules_failed": None, "outcome": o, "published_rows": 0} for d, o in outcomes.items()]
+    if reports:
+        df = spark.createDataFrame([tuple(r[f.name] for f in REPORT_SCHEMA) for r in reports], REPORT_SCHEMA)
+        write_partitions(df, layout.reports, ["run_date"], cluster=False)
+    return reports
+
+
+def feed_to_warehouse(spark: SparkSession, pages: DataFrame, rules, root: str, first=None, last=None, chunk_days: int = 366) -> list[dict]:
+    """The whole daily job from fetched pages, for each run date from ``first``
+    to ``last`` (by default all of ``pages``), in ascending order.
+
+    Complete pulls are landed under ``<root>/raw``. A run date with an incomplete
+    pull ends there, as ``fetch_failed``. All others are refined from the landed
+    files, validated and published as in :func:`daily_run`. Run dates that fail do
+    not stop later ones. Running a date again replaces what it landed, refined
+    and reported. Returns a report for each run date, with its number of
+    ``pulls`` and the ``records`` landed for it.
+    """
+    layout, run_id = Layout(root), f"run-{uuid.uuid4().hex[:12]}"
+    if first is not None:
+        pages = pages.where(F.col("run_date") >= F.lit(str(first)).cast("date"))
+    if last is not None:
+        pages = pages.where(F.col("run_date") <= F.lit(str(last)).cast("date"))
+    api.extract(pages, layout.raw)
+    landed = F.when(F.col("complete"), F.least("records", F.lit(api.RECORD_CAP))).otherwise(0)
+    fetched = api.pull_status(pages).groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("pulls"), F.bool_and("complete").alias("complete"), F.sum(landed).alias("records")
+    ).orderBy("run_date").collect()
+    whole = [f.run_date for f in fetched if f.complete]
+    reports = []
+    for i in range(0, len(whole), chunk_days):
+        dates = whole[i:i + chunk_days]
+        reports += process_chunk(spark, api.read_landed(spark, layout.raw, dates), rules, layout, dates, run_id)
+    of = {r["run_date"]: r for r in reports}
+    unread = {f.run_date: EMPTY_INPUT if f.complete else FETCH_FAILED for f in fetched if f.run_date not in of}
+    of |= {r["run_date"]: r for r in _store_unread(spark, layout, unread)}
+    return [{**of[f.run_date], "pulls": f.pulls, "records": f.records} for f in fetched]
+
+
 def daily_run(spark: SparkSession, feed: DataFrame, rules, root: str, run_date,
               raise_on_failure: bool = True) -> dict:
     """Run one run date end to end and return its report. Any outcome but
@@ -220,13 +264,7 @@ def daily_run(spark: SparkSession, feed: DataFrame, rules, root: str, run_date,
     layout = Layout(root)
     run_id = f"run-{uuid.uuid4().hex[:12]}"
     run_date = _dt.date.fromisoformat(str(run_date))
-    reports = process_chunk(spark, feed, rules, layout, [run_date], run_id)
-    if not reports:
-        rep = {"run_date": run_date, "lines": 0, "records": 0, "rules_failed": None,
-               "outcome": EMPTY_INPUT, "published_rows": 0}
-        df = spark.createDataFrame([tuple(rep[f.name] for f in REPORT_SCHEMA)], REPORT_SCHEMA)
-        write_partitions(df, layout.reports, ["run_date"], cluster=False)
-        reports = [rep]
+    reports = process_chunk(spark, feed, rules, layout, [run_date], run_id) or _store_unread(spark, layout, {run_date: EMPTY_INPUT})
     rep = reports[0]
     if raise_on_failure and rep["outcome"] != PUBLISHED:
         raise RunFailed(rep)

@@ -185,6 +185,13 @@ def extract_feed_to_raw(spark, sf_dir, root=None, cap=api.RECORD_CAP):
     return api.extract(pages_table(spark, sf_dir), f"{root}/raw", cap)
 
 
+def feed_to_warehouse_run(spark, sf_dir, root=None, first=None, last=None):
+    """The whole daily job from the fetched pages: how far each run date got."""
+    reports = daily.feed_to_warehouse(spark, pages_table(spark, sf_dir), rules(spark, sf_dir), _root(spark, root, "daily"), first, last)
+    names = "run_date date, pulls int, records bigint, rules_failed int, outcome string, published_rows bigint"
+    return spark.createDataFrame([tuple(r[n.split()[0]] for n in names.split(", ")) for r in reports], names)
+
+
 def page_fetch_audit(spark, sf_dir):
     return api.pull_status(pages_table(spark, sf_dir))
 
