@@ -18,10 +18,11 @@ from roadlog.functions import canonical_address, canonical_issue, calendar_year,
 from roadlog.functions import parse_coordinate, parse_report_time, title_case, coordinate_is_readable
 from roadlog.operators import grouping, positions, profiles, quality, reports, sketches, state, warehouse
 from roadlog.operators.refine import REFINED_COLUMNS, refine
-from roadlog.plans import daily, jobs
+from roadlog.plans import daily, files, jobs
 from roadlog.session import new_work_dir, prepare
 from roadlog.sources import feed as rawfeed
 from roadlog.sources import pages as api
+from roadlog.sources.layers import layer_path, move_to_day_folders
 
 SERVICE_AREA = reports.SERVICE_AREA
 
@@ -298,6 +299,16 @@ def refined_layer_rebuild(spark, sf_dir, root=None):
     return jobs.rebuild_refined_layer(spark, feed_table(spark, sf_dir), _root(spark, root, "rebuild"))
 
 
+def validate_refined_files(spark, sf_dir, prefix="refined/", pattern=r"incidents\.parquet", root=None, raise_on_failure=False):
+    """The rules over all refined snapshots whose path fits. Without a ``root``
+    that holds them, the refined layer is built first, a folder for each day."""
+    if root is None:
+        root, built = new_work_dir(spark, "refined-files"), new_work_dir(spark, "rebuild")
+        jobs.rebuild_refined_layer(spark, feed_table(spark, sf_dir), built)
+        move_to_day_folders(spark, layer_path(built, daily.Layout(built).refined), f"{root}/refined", "incidents.parquet")
+    return files.validate_files(spark, rules(spark, sf_dir), root, prefix, pattern, raise_on_failure)
+
+
 def validation_history(spark, sf_dir, root=None):
     hist = jobs.build_validation_history(spark, feed_table(spark, sf_dir), rules(spark, sf_dir),
                                          _root(spark, root, "history"))

@@ -85,3 +85,24 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def find_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """``(path, relative)`` of every file at any depth under ``root`` whose path
+    relative to it starts with ``prefix``. Only the listing is read."""
+    fs, hpath = _fs(spark, root)
+    start = hpath.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString().rstrip("/") + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path")
+    return files.select("path", F.substring("path", len(start) + 1, 1 << 20).alias("relative")).where(F.col("relative").startswith(prefix))
+
+
+def move_to_day_folders(spark: SparkSession, path: str, target: str, name: str) -> None:
+    """Move the run dates of a layer that this run has written to
+    ``<target>/YYYYMMDD/<name>``. Fails if a run date is there already."""
+    for folder in list_subdirs(spark, path):
+        day = folder.removeprefix("run_date=").replace("-", "")
+        fs, old = _fs(spark, f"{path}/{folder}")
+        _, new = _fs(spark, f"{target}/{day}/{name}")
+        fs.mkdirs(new.getParent())
+        if fs.exists(new) or not fs.rename(old, new):
+            raise FileExistsError(f"{new} cannot be written")
