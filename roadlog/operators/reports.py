@@ -25,8 +25,10 @@ def monthly_issue_counts(state: DataFrame) -> DataFrame:
 
 def incident_cube(state: DataFrame) -> DataFrame:
     """Counts for all 16 subsets of year, month, issue and status, with the
-    grouped dimension names (sorted) telling subsets apart from data nulls."""
-    cube = state.cube(*CUBE_DIMS).agg(F.count(F.lit(1)).alias("incident_count"), F.grouping_id().alias("_gid"))
+    grouped dimension names (sorted) telling subsets apart from data nulls.
+    Incidents are counted once; the subsets come from those few counts."""
+    counts = state.groupBy(*CUBE_DIMS).agg(F.count(F.lit(1)).alias("n"))
+    cube = counts.cube(*CUBE_DIMS).agg(F.sum("n").alias("incident_count"), F.grouping_id().alias("_gid"))
     n = len(CUBE_DIMS)
     names = F.array(*[
         F.when((F.col("_gid").bitwiseAND(1 << (n - 1 - i))) == 0, F.lit(d)) for i, d in enumerate(CUBE_DIMS)
@@ -42,16 +44,14 @@ def _with_issue(state: DataFrame) -> DataFrame:
 def daily_counts_rolling(state: DataFrame) -> DataFrame:
     """Daily counts per canonical issue over the whole publication date range
     (zero-filled), with the trailing seven-day mean."""
-    rows = _with_issue(state).where(F.col("published_date").isNotNull()).withColumn(
-        "day", F.to_date("published_date")
-    )
-    span = rows.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    none = rows.select("issue").distinct().select(
+    rows = _with_issue(state).where(F.col("published_date").isNotNull())
+    # Kept, since the range of days must be known before days without incidents can be filled in.
+    counts = rows.groupBy("issue", F.to_date("published_date").alias("day")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    span = counts.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    none = counts.select("issue").distinct().select(
         "issue", F.explode(F.sequence(F.lit(span.lo).cast("date"), F.lit(span.hi).cast("date"))).alias("day"), F.lit(0).alias("n")
     )
-    dense = rows.select("issue", "day", F.lit(1).alias("n")).unionByName(none).groupBy("issue", "day").agg(
-        F.sum("n").alias("incident_count")
-    )
+    dense = counts.unionByName(none).groupBy("issue", "day").agg(F.sum("n").alias("incident_count"))
     w = Window.partitionBy("issue").orderBy("day").rowsBetween(-6, 0)
     return dense.select("day", "issue", "incident_count", F.avg("incident_count").over(w).alias("avg_7d"))
 
