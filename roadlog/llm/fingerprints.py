@@ -75,8 +75,9 @@ _CELLS = f"array({', '.join(str(1 << i) for i in range(TABLES * SLOTS))})"
 
 
 def _let(name: str, value: str, then: str) -> str:
-    """SQL that computes a value once and uses it under a name."""
-    return f"transform(array({value}), {name} -> {then})[0]"
+    """SQL that computes a value once and uses it under a name. An aggregate over
+    nothing hands the value on as it is, where ``transform`` copies results."""
+    return f"aggregate(cast(array() as array<int>), {value}, ({name}, nothing) -> {name}, {name} -> {then})"
 
 
 def _cells_of(hashed: str) -> str:
