@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # of up to six digits and an optional Z or +-HH:MM offset.
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_US_TIME = r"(?U)\A\s*([0-9]{2})/([0-9]{2})/([0-9]{4}) (0[1-9]|1[0-2])(:[0-9]{2}:[0-9]{2}) ([AaPp][Mm])\s*\z"
 _HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 
@@ -27,6 +28,15 @@ def parse_report_time(c: Column) -> Column:
     return iso.try_cast("timestamp")
 
 
+def parse_us_time(c: Column) -> Column:
+    """Parse ``MM/DD/YYYY hh:mm:ss AM`` (or PM, in any case) in UTC, or null.
+    White space around the text is passed over; 12:05:00 AM is 00:05."""
+    part = lambda i: F.regexp_extract(c, _US_TIME, i)
+    hour = part(4).try_cast("int") % 12 + F.when(F.upper(part(6)) == "PM", 12).otherwise(0)
+    iso = F.concat(part(3), F.lit("-"), part(1), F.lit("-"), part(2), F.lit("T"), F.lpad(hour.cast("string"), 2, "0"), part(5), F.lit("Z"))
+    return F.when(c.rlike(_US_TIME), iso).try_cast("timestamp")
+
+
 def calendar_year(ts: Column) -> Column:
     """Calendar year of a timestamp in the session zone (UTC for jobs)."""
     return F.year(ts)

@@ -236,13 +236,40 @@ def stale_active_incidents(state: DataFrame, as_of_date, days: int = 7) -> DataF
     return rows.select("traffic_report_id", "published_date", "last_run_date", age.cast("int").alias("age_days"))
 
 
-def late_arrivals(refined_rows: DataFrame, min_lag_days: int = 2) -> DataFrame:
+def _first_reports(refined_rows: DataFrame) -> DataFrame:
+    """Per id with a publication time: its earliest one and its first run date."""
     rows = refined_rows.where(F.col("traffic_report_id").isNotNull())
     per_id = rows.groupBy("traffic_report_id").agg(
         F.min("run_date").alias("first_run_date"), F.min("published_date").alias("published_date")
     )
+    return per_id.where(F.col("published_date").isNotNull())
+
+
+def monthly_count_revisions(refined_rows: DataFrame, last_run_date) -> DataFrame:
+    """How many of each month's incidents were known at the end of that month
+    and of every later one, up to the month of ``last_run_date``.
+
+    Incidents are counted by their two months first; only these few counts are
+    filled up with months that brought none and summed over time.
+    """
+    month = lambda day: F.trunc(day, "month")
+    counts = _first_reports(refined_rows).groupBy(
+        month("published_date").alias("published_month"), month("first_run_date").alias("seen")
+    ).agg(F.count(F.lit(1)).alias("n")).withColumn("as_of_month", F.greatest("seen", "published_month")).drop("seen")
+    end = month(F.lit(last_run_date).cast("date"))
+    none = counts.select("published_month").distinct().where(F.col("published_month") <= end).select(
+        "published_month", F.lit(0).cast("bigint").alias("n"),
+        F.explode(F.sequence("published_month", end, F.expr("interval 1 month"))).alias("as_of_month"),
+    )
+    known = counts.where(F.col("published_month") <= end).unionByName(none).groupBy("published_month", "as_of_month").agg(F.sum("n").alias("n"))
+    months = Window.partitionBy("published_month")
+    so_far = F.sum("n").over(months.orderBy("as_of_month"))
+    return known.select("published_month", "as_of_month", so_far.alias("incidents"), (so_far / F.sum("n").over(months)).alias("share"))
+
+
+def late_arrivals(refined_rows: DataFrame, min_lag_days: int = 2) -> DataFrame:
     lag = F.datediff("first_run_date", F.to_date("published_date"))
-    return per_id.where(F.col("published_date").isNotNull()).select(
+    return _first_reports(refined_rows).select(
         "traffic_report_id", "published_date", "first_run_date", lag.cast("int").alias("lag_days")
     ).where(F.col("lag_days") >= min_lag_days)
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from roadlog.functions import canonical_address, canonical_issue, calendar_year, month_label, month_number
 from roadlog.functions import parse_coordinate, parse_report_time, title_case, coordinate_is_readable
-from roadlog.operators import grouping, positions, profiles, quality, reports, sketches, state, warehouse
+from roadlog.operators import following, grouping, positions, profiles, quality, report_times, reports, sketches, state, warehouse
 from roadlog.operators.refine import REFINED_COLUMNS, refine
-from roadlog.plans import daily, files, jobs
+from roadlog.plans import archive, daily, files, jobs
 from roadlog.session import new_work_dir, prepare
 from roadlog.sources import feed as rawfeed
 from roadlog.sources import pages as api
@@ -491,3 +491,39 @@ def peak_open_incidents_by_day(spark, sf_dir):
 def repair_coordinates(spark, sf_dir):
     """A map position for every incident, from the best source it has."""
     return positions.repaired_positions(feed_table(spark, sf_dir))
+
+
+def secondary_crashes(spark, sf_dir, after_minutes=20, within_minutes=120, max_metres=1_000):
+    """Crashes that followed an earlier one nearby, each with the latest of
+    those before it. Closer reports may describe one and the same crash."""
+    crashes = _dedup_points(spark, sf_dir).where(F.col("issue").contains("CRASH") | F.col("issue").contains("COLLISION"))
+    points = crashes.select(F.col("traffic_report_id").alias("id"), F.col("published_date").alias("at"), "lat", "lon").checkpoint()
+    return following.preceding_events(points, after_minutes, within_minutes, max_metres).withColumnRenamed("id", "traffic_report_id")
+
+
+def raw_record_archive(spark, sf_dir, root=None, run_dates=None):
+    """Every distinct line of the snapshots, stored once, with the run dates
+    that hold it. ``archive.restore`` gives back any run date's snapshot."""
+    root = _root(spark, root, "archive")
+    archive.fold_in(spark, feed_table(spark, sf_dir), root, run_dates)
+    return archive.contents(spark, root)
+
+
+def rolling_distinct_incidents(spark, sf_dir, root=None, windows=(7, 28, 365)):
+    """About how many incidents the snapshots of the last days hold, for each
+    run date and window length, from one stored sketch per run date."""
+    feed = feed_table(spark, sf_dir)
+    stored = jobs.summarise_ids(spark, feed, _root(spark, root, "id-sketches"))
+    counts = sketches.rolling_distinct(stored, stored.select("run_date"), "run_date", windows)
+    return counts.withColumnRenamed("est_distinct", "est_distinct_ids")
+
+
+def monthly_count_revisions(spark, sf_dir):
+    """How each month's incident count grew as late reports came in."""
+    feed = feed_table(spark, sf_dir)
+    return reports.monthly_count_revisions(state.refined_snapshot_rows(feed), latest_run_date(feed))
+
+
+def repair_report_times(spark, sf_dir):
+    """Publication and status times of every incident, from the best source."""
+    return report_times.repaired_times(feed_table(spark, sf_dir))
