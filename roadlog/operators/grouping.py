@@ -3,7 +3,7 @@
 * :func:`near_duplicate_groups` links reports of the same kind that are close
   in time and place and returns the connected components of those links.
   Candidate pairs come from an equi-join on a space-time grid (each row meets
-  only rows of its own and neighbouring cells), never from a cross join.
+  only rows of its own cell and those near its border), never from a cross join.
 * :func:`hotspot_clusters` clusters locations with Spark ML's k-means.
 """
 
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from roadlog.operators.components import connected_components
 
 EARTH_RADIUS_M = 6_371_008.8
+#: Width of a grid cell in reaches. Wider cells need fewer copies of the points
+#: near their borders, but compare more points with each other.
+CELL_REACHES = 3
 
 
 def haversine_m(lat1, lon1, lat2, lon2, radius=EARTH_RADIUS_M):
@@ -27,48 +30,51 @@ def haversine_m(lat1, lon1, lat2, lon2, radius=EARTH_RADIUS_M):
     return 2 * radius * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
+def on_grid(points: DataFrame, key: str, time_col: str, max_seconds: float, max_metres: float) -> tuple[DataFrame, DataFrame]:
+    """Points under the grid cell they lie in, and copies of them under every
+    cell that holds a spot within reach of them, at the same time or later.
+
+    Cells are ``CELL_REACHES`` times as wide as ``max_seconds`` and
+    ``max_metres``, so most points are copied to few cells. In degrees of
+    longitude they widen towards the poles, each row of cells by itself.
+    """
+    span = int(max_seconds * 1_000_000)
+    reach = math.degrees(max_metres / EARTH_RADIUS_M) * 1.001
+    long, tall = CELL_REACHES * span, CELL_REACHES * reach
+
+    def reach_lon(row):
+        far = F.greatest(F.abs(row), F.abs(row + 1)) * tall + reach
+        return F.lit(reach) / F.greatest(F.cos(F.radians(far)), F.lit(0.01))
+
+    def cells(low, high):
+        return F.explode(F.sequence(F.floor(low), F.floor(high)))
+
+    p = points.select("id", F.col(key).alias("_k"), F.unix_micros(time_col).alias("_t"), "lat", "lon")
+    time, lat, lon = F.col("_t"), F.col("lat"), F.col("lon")
+    row = F.floor(lat / tall)
+    home = p.select("*", F.xxhash64(F.floor(time / long), row, F.floor(lon / (reach_lon(row) * CELL_REACHES))).alias("_cell"))
+    near = reach_lon(F.col("_row"))
+    wide = near * CELL_REACHES
+    copies = (
+        p.withColumn("_row", cells((lat - reach) / tall, (lat + reach) / tall))
+        .withColumn("_column", cells((lon - near) / wide, (lon + near) / wide))
+        .withColumn("_time", cells(time / long, (time + span) / long))
+    )
+    return home, copies.select(*p.columns, F.xxhash64("_time", "_row", "_column").alias("_cell"))
+
+
 def proximity_links(points: DataFrame, key: str, time_col: str, max_seconds: float, max_metres: float) -> DataFrame:
     """Undirected links ``(src, dst)`` with ``src < dst`` between points of
     the same ``key`` whose times differ by at most ``max_seconds`` and whose
     distance is at most ``max_metres``.
 
-    ``points`` has id, key, time_col (timestamp), lat and lon (double). Rows
-    are placed on a grid of ``max_seconds`` by ``max_metres`` cells (the
-    longitude width is widened for the smallest cos(latitude) present), so
-    linked points always lie in the same or neighbouring cells. Each row is
-    joined only with the rows of its own cell, from copies of the rows shifted
-    into the 18 forward neighbours.
+    ``points`` has id, key, time_col (timestamp), lat and lon (double). Each
+    point is joined with the copies of earlier ones in its grid cell only.
     """
-    dlat = math.degrees(max_metres / EARTH_RADIUS_M) * 1.001
-    p = points.select(
-        "id", key, F.unix_micros(time_col).alias("_t"), "lat", "lon",
-    )
-    min_cos = p.agg(F.min(F.greatest(F.abs(F.cos(F.radians("lat"))), F.lit(0.01)))).scalar()
-    dlon = F.lit(dlat) / min_cos
-    span = int(max_seconds * 1_000_000)
-    cells = p.select(
-        "*",
-        F.floor(F.col("_t") / span).alias("_ct"),
-        F.floor(F.col("lat") / dlat).alias("_cy"),
-        F.floor(F.col("lon") / dlon).alias("_cx"),
-    )
-    shifts = F.array(*[
-        F.struct(F.lit(dt).alias("dt"), F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-        for dt in (0, 1) for dy in (-1, 0, 1) for dx in (-1, 0, 1)
-    ])
-    probes = cells.select(
-        F.col("id").alias("id2"), F.col(key).alias("_k"), F.col("_t").alias("_t2"),
-        F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
-        "_ct", "_cy", "_cx", F.explode(shifts).alias("_s"),
-    ).select(
-        "id2", "_k", "_t2", "lat2", "lon2",
-        (F.col("_ct") + F.col("_s.dt")).alias("_ct"),
-        (F.col("_cy") + F.col("_s.dy")).alias("_cy"),
-        (F.col("_cx") + F.col("_s.dx")).alias("_cx"),
-    )
-    home = cells.withColumnRenamed(key, "_k")
-    pairs = home.join(probes, ["_k", "_ct", "_cy", "_cx"]).where(F.col("id") != F.col("id2"))
-    close = (F.abs(F.col("_t") - F.col("_t2")) <= span) & (
+    home, copies = on_grid(points, key, time_col, max_seconds, max_metres)
+    earlier = copies.select("_k", "_cell", F.col("id").alias("id2"), F.col("_t").alias("_t2"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+    pairs = home.join(earlier, ["_k", "_cell"]).where(F.col("id") != F.col("id2"))
+    close = (F.col("_t") - F.col("_t2")).between(0, int(max_seconds * 1_000_000)) & (
         haversine_m(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2")) <= max_metres
     )
     return pairs.where(close).select(

@@ -85,3 +85,19 @@ def test_near_duplicates_match_all_pairs(spark):
     df = spark.createDataFrame(pts, "traffic_report_id string, issue string, published_date timestamp, lat double, lon double")
     got = {r.traffic_report_id: (r.group_id, r.group_size) for r in grouping.near_duplicate_groups(df).collect()}
     assert got == _brute_groups(pts)
+
+
+def test_few_points_are_copied_on_the_grid(spark):
+    random.seed(5)
+    t0 = datetime(2024, 3, 1)
+    pts = []
+    for i in range(600):
+        lat, lon = random.choice([(31.0, -97.3), (-69.0, 18.0)])
+        moved = lat + random.random() * 0.02, lon + random.random() * 0.02
+        pts.append((f"R{i:04d}", "CRASH", t0 + timedelta(minutes=random.random() * 300), *moved))
+    df = spark.createDataFrame(pts, "traffic_report_id string, issue string, published_date timestamp, lat double, lon double")
+    named = df.withColumnRenamed("traffic_report_id", "id")
+    home, copies = grouping.on_grid(named, "issue", "published_date", 1200, 150)
+    assert home.count() == 600 and copies.count() < 5 * 600
+    got = {r.traffic_report_id: (r.group_id, r.group_size) for r in grouping.near_duplicate_groups(df).collect()}
+    assert len(got) > 20 and got == _brute_groups(pts)
