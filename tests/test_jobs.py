@@ -172,3 +172,23 @@ def test_counts_keep_the_unnamed_issue(spark):
     got = {(str(r.day), r.issue): r.incident_count for r in daily_counts_rolling(state).collect()}
     assert got == {("2024-01-01", "CRASH"): 1, ("2024-01-02", "CRASH"): 0, ("2024-01-03", "CRASH"): 0,
                    ("2024-01-01", None): 0, ("2024-01-02", None): 0, ("2024-01-03", None): 2}
+
+
+def _plans_seen(monkeypatch, module, name):
+    """Plans of the rows that a function of ``module`` gets from now on."""
+    seen, real = [], getattr(module, name)
+
+    def watched(df, *args, **kwargs):
+        seen.append(df._jdf.queryExecution().analyzed().toString())
+        return real(df, *args, **kwargs)
+
+    monkeypatch.setattr(module, name, watched)
+    return seen
+
+
+def test_rebuild_deals_lines_out_before_parsing(spark, tmp_path, monkeypatch):
+    seen = _plans_seen(monkeypatch, jobs, "refine")
+    feed = _feed(spark, {"2024-01-02": [GOOD % 1, GOOD % 2], "2024-01-03": [GOOD % 3, "{"]})
+    got = jobs.rebuild_refined_layer(spark, feed, str(tmp_path / "dealt"))
+    assert sorted(r.traffic_report_id for r in got.collect()) == ["G1", "G2"]
+    assert len(seen) == 1 and "RepartitionByExpression" in seen[0]
