@@ -192,3 +192,11 @@ def test_rebuild_deals_lines_out_before_parsing(spark, tmp_path, monkeypatch):
     got = jobs.rebuild_refined_layer(spark, feed, str(tmp_path / "dealt"))
     assert sorted(r.traffic_report_id for r in got.collect()) == ["G1", "G2"]
     assert len(seen) == 1 and "RepartitionByExpression" in seen[0]
+
+
+def test_backfill_deals_lines_out_before_parsing(spark, suite, tmp_path, monkeypatch):
+    seen = _plans_seen(monkeypatch, daily, "refine")
+    feed = _feed(spark, {"2024-01-02": [GOOD % 1, GOOD % 2], "2024-01-03": [GOOD % 3, "{"]})
+    got = daily.backfill(spark, feed, suite, str(tmp_path / "dealt"))
+    assert {(str(r.run_date), r.outcome) for r in got.collect()} == {("2024-01-02", "published"), ("2024-01-03", "scan_failed")}
+    assert len(seen) == 1 and "RepartitionByExpression" in seen[0]
