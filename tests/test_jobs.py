@@ -200,3 +200,11 @@ def test_backfill_deals_lines_out_before_parsing(spark, suite, tmp_path, monkeyp
     got = daily.backfill(spark, feed, suite, str(tmp_path / "dealt"))
     assert {(str(r.run_date), r.outcome) for r in got.collect()} == {("2024-01-02", "published"), ("2024-01-03", "scan_failed")}
     assert len(seen) == 1 and "RepartitionByExpression" in seen[0]
+
+
+def test_sketches_are_made_from_lines_side_by_side(spark, tmp_path, monkeypatch):
+    seen = _plans_seen(monkeypatch, jobs, "daily_sketches")
+    feed = _feed(spark, {"2024-01-02": [GOOD % 1, GOOD % 2], "2024-01-03": ["{"]})
+    got = {str(r.run_date): r.sketch is None for r in jobs.summarise_ids(spark, feed, str(tmp_path / "ids")).collect()}
+    assert got == {"2024-01-02": False, "2024-01-03": True}
+    assert "RepartitionByExpression" in seen[0]
