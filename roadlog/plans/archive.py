@@ -33,7 +33,7 @@ def fold_in(spark: SparkSession, feed: DataFrame, root: str, run_dates: Sequence
     """
     if run_dates is not None:
         feed = feed.where(F.col("run_date").isin([F.lit(str(d)).cast("date") for d in run_dates]))
-    placed = rawfeed.snapshot_lines(feed).withColumn("digest", F.unhex(F.sha2("body", 256)))
+    placed = rawfeed.snapshot_lines_in_place(feed).withColumn("digest", F.unhex(F.sha2("body", 256)))
     known = read_layer(spark, root, "lines", LINES).select("digest")
     fresh = placed.select("digest", "body").join(known, "digest", "left_anti").groupBy("digest").agg(F.min("body").alias("body"))
     fresh.write.mode("append").parquet(layer_path(root, "lines"))

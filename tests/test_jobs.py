@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadlog.operators import quality, warehouse
 from roadlog.operators.state import current_state
-from roadlog.plans import daily, jobs
+from roadlog.plans import archive, daily, jobs
 from roadlog.sources import feed as rawfeed
 from tests.test_refine_quality import EDGE
 
@@ -208,3 +208,10 @@ def test_sketches_are_made_from_lines_side_by_side(spark, tmp_path, monkeypatch)
     got = {str(r.run_date): r.sketch is None for r in jobs.summarise_ids(spark, feed, str(tmp_path / "ids")).collect()}
     assert got == {"2024-01-02": False, "2024-01-03": True}
     assert "RepartitionByExpression" in seen[0]
+
+
+def test_archive_does_not_shuffle_lines_to_find_snapshots(spark, tmp_path, monkeypatch):
+    seen = _plans_seen(monkeypatch, archive, "write_snapshot")
+    archive.fold_in(spark, _feed(spark, {"2024-01-02": [GOOD % 1, GOOD % 1]}), str(tmp_path / "archive"))
+    assert archive.contents(spark, str(tmp_path / "archive")).first().lines == 2
+    assert "strategy=broadcast" in seen[0]
