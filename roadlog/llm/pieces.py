@@ -18,6 +18,7 @@ is usual, texts are composed run by run and the paths of frequent runs are kept.
 
 from __future__ import annotations
 
+import gc
 from functools import lru_cache
 from math import inf
 
@@ -195,8 +196,8 @@ class PieceTransducer(dict):
 
 
 @lru_cache(1)
-def _compiled(model: bytes) -> PieceTransducer:
-    """One transducer for each worker process."""
+def _decoder(model: bytes) -> PieceTransducer:
+    """One transducer for each worker process. Decoding keeps no words."""
     return PieceTransducer(model)
 
 
@@ -212,8 +213,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     has the separator character U+2581 itself. Null and empty texts have no
     tokens; repeated rows and null ids are kept."""
 
-    def of(batches):
-        t = _compiled(model)
+    def rows(batches, t: PieceTransducer):
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 ids, texts = batch.slice(at, ROWS_AT_ONCE).columns
@@ -222,6 +222,15 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
                 restored = [t.decode(i) == (x or "") for i, x in zip(tokens, texts)]
                 yield pa.record_batch([ids, pa.array(tokens, pa.list_(pa.int32())), pa.array(restored)], names=["id", "tokens", "restored"])
 
+    def of(batches):
+        # Worker processes outlive their tasks. The kept words, about 100 MB in
+        # each, would take memory from whatever runs there next.
+        try:
+            yield from rows(batches, PieceTransducer(model))
+        finally:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(of, f"id {kind}, tokens array<int>, restored boolean")
 
@@ -231,7 +240,7 @@ def decode(rows: DataFrame, model: bytes, tokens_col: str = "tokens", text_col:
 
     @F.pandas_udf("string")
     def of(tokens: pd.Series) -> pd.Series:
-        t = _compiled(model)
+        t = _decoder(model)
         return pd.Series([None if i is None else t.decode(i) for i in tokens], dtype=object)
 
     return rows.withColumn(text_col, of(F.col(tokens_col)))
